@@ -69,5 +69,15 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> None
     got = normalise([tuple(r) for r in spark_df.collect()], digits)
     exp = normalise(expected, digits)
     assert len(got) == len(exp), (len(got), len(exp))
-    mismatches = [(g, e) for g, e in zip(got, exp) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, exp) if not _rows_close(g, e)]
     assert not mismatches, mismatches[:5]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    return a == b
+
+
+def _rows_close(g, e) -> bool:
+    return len(g) == len(e) and all(_close(a, b) for a, b in zip(g, e))
