@@ -72,3 +72,25 @@ def at_last_snapshot(lines: DataFrame, by: Iterable[str] = ("match_ref",)) -> Da
     """
     by = list(by)
     return lines.join(last_snapshot(lines, by), [*by, "ts_ref"], "left_semi")
+
+
+KEY_COLUMNS = ("line_id", "house_ref", "match_ref", "ts_ref", "snapshot_time", "is_it_starting", "rtv_ref")
+
+
+def bad_line_reason() -> Column:
+    """Why a log row cannot be loaded, or NULL for a good row.
+
+    Bad rows: a NULL key column, an opening flag other than 0 or 1, a market
+    code below 1, or odds that are NULL or not above 1.0."""
+    checks = [
+        (F.col(c).isNull(), F.lit(f"null {c}")) for c in KEY_COLUMNS
+    ] + [
+        (~F.col("is_it_starting").isin(0, 1), F.lit("bad is_it_starting")),
+        (F.col("rtv_ref") < 1, F.lit("bad rtv_ref")),
+        (F.col("line_value").isNull(), F.lit("null line_value")),
+        (F.col("line_value") <= 1.0, F.lit("line_value not above 1.0")),
+    ]
+    expr = None
+    for cond, reason in reversed(checks):
+        expr = F.when(cond, reason) if expr is None else F.when(cond, reason).otherwise(expr)
+    return expr
