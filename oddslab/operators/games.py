@@ -79,13 +79,27 @@ def standardize_columns(cols: Sequence[str], stats: dict[str, tuple[float, float
     return out
 
 
-def standardize_rows(cols: Sequence[str]) -> list[Column]:
-    """z-score each value within its row (population deviation); a row with
-    no spread gives 0 everywhere.  Pure column arithmetic, no shuffle."""
+def row_standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace ``cols`` by their z-scores within each row (population
+    deviation); a row with no spread gives 0 everywhere.
+
+    The row mean and deviation are computed once per row, from an array of
+    the values, as their own columns, so each z-score references them instead
+    of repeating the sums; no shuffle is involved."""
     k = float(len(cols))
-    mean = sum(F.col(c) for c in cols) / k
-    sd = F.sqrt(sum((F.col(c) - mean) ** 2 for c in cols) / k)
-    return [F.when(sd > 0, (F.col(c) - mean) / sd).otherwise(F.lit(0.0)).alias(c) for c in cols]
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    staged = df.withColumn("_row_mean", F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / k)
+    dev = F.aggregate(
+        values, F.lit(0.0), lambda acc, x: acc + (x - F.col("_row_mean")) * (x - F.col("_row_mean"))
+    )
+    staged = staged.withColumn("_row_sd", F.sqrt(dev / k))
+    z = {
+        c: F.when(F.col("_row_sd") > 0, (F.col(c) - F.col("_row_mean")) / F.col("_row_sd"))
+        .otherwise(F.lit(0.0))
+        .alias(c)
+        for c in cols
+    }
+    return staged.select(*[z.get(c, F.col(c)) for c in df.columns])
 
 
 def to_long(df: DataFrame, cols: Sequence[str], value: str, name: str = "feature") -> DataFrame:

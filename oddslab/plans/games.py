@@ -260,7 +260,7 @@ FROM z
 def standardized_rows_wide(games: DataFrame, cols: list[str]) -> DataFrame:
     """Numeric features, zero-filled and z-scored within each row."""
     filled = games.select(G.KEY, *[c for c in games.columns if c not in cols and c != G.KEY], *G.zero_filled(cols))
-    return filled.select(*[c for c in filled.columns if c not in cols], *G.standardize_rows(cols))
+    return G.row_standardize(filled, cols)
 
 
 def standardize_rows(train: DataFrame, test: DataFrame) -> DataFrame:
