@@ -249,6 +249,18 @@ def closing_matrix(closing: DataFrame) -> DataFrame:
     )
 
 
+def closing_matrix_wide(closing: DataFrame) -> DataFrame:
+    """One row per match: mean closing probability for each (outcome, house),
+    in columns ``mean_prob__{outcome}__{house}``, next to the result."""
+    from oddslab.operators.pivot import pivot_keys, pivot_measures
+
+    long = closing_matrix(closing).withColumn(
+        "cell", F.concat_ws("__", F.col("prognosis").cast("string"), F.col("house_ref").cast("string"))
+    )
+    ordered = sorted(pivot_keys(long, "cell"), key=lambda k: tuple(int(x) for x in k.split("__")))
+    return pivot_measures(long, ["match_ref", "result"], "cell", ordered, {"mean_prob": F.first("mean_prob")})
+
+
 def closeness_distribution(closing: DataFrame, outcome: int = 1, bins: int = 10) -> DataFrame:
     """Matches per bin of |mean closing probability of ``outcome`` - happened (0/1)|."""
     spark = closing.sparkSession
