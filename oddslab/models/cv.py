@@ -3,9 +3,10 @@
 The evaluation frame holds ``features`` (vector), ``label`` and ``fold``; it
 is persisted once per sweep.  Each (parameter, fold) fit is a distributed
 MLlib job; fits are submitted from a small thread pool so that several run
-at once, as MLlib's own CrossValidator does.  Held-out scores of all fits
-are unioned and evaluated in one grouped job (exact AUC per parameter and
-fold), then averaged per parameter.
+at once, as MLlib's own CrossValidator does.  Each fit scores its held-out
+fold and reduces the scores to its metric (exact AUC, R²) straight away, so
+a fitted model and its plan are released as soon as its fold is measured;
+the per-fold numbers are then averaged per parameter.
 
 Logistic regression minimises  sum of log-loss + ||w||^2 / (2C)  with an
 unpenalised intercept.  MLlib minimises  mean log-loss + regParam/2 ||w||^2,
@@ -80,57 +81,58 @@ def _positive_score(model, held: DataFrame) -> DataFrame:
     )
 
 
-def logistic_fold_scores(
-    frame: DataFrame, cs: Sequence[float] = C_GRID, parallelism: int | None = None
-) -> DataFrame:
-    """Held-out positive-class probabilities: (c, fold, score, label) for every C and fold."""
+def _fold_fits(frame: DataFrame, cs: Sequence[float], parallelism: int | None, measure) -> list[tuple]:
+    """Fit one logistic model per (C, held-out fold) and reduce each fold's
+    held-out scores to a few numbers with ``measure`` inside the same task
+    thread, so no fitted model outlives its own fit."""
     sizes = fold_sizes(frame)
     n = sum(sizes.values())
 
     def job(c: float, f: int):
         def fit():
             model = logistic(c, n - sizes[f]).fit(frame.where(F.col("fold") != f))
-            return _positive_score(model, frame.where(F.col("fold") == f)).select(
-                F.lit(float(c)).alias("c"), F.lit(int(f)).alias("fold"), "score", "label"
-            )
+            return (float(c), int(f), measure(_positive_score(model, frame.where(F.col("fold") == f))))
 
         return fit
 
-    parts = _run([job(c, f) for c in cs for f in sorted(sizes)], _parallelism(frame, parallelism))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _run([job(c, f) for c in cs for f in sorted(sizes)], _parallelism(frame, parallelism))
 
 
-def mean_auc_by(scores: DataFrame, param: str) -> list[tuple[float, float]]:
-    """(param, mean over folds of the exact held-out AUC), sorted by param."""
-    scores = scores.persist()
-    try:
-        per_fold = exact_auc(scores, "score", "label", by=[param, "fold"])
-        rows = per_fold.groupBy(param).agg(F.avg("auc").alias("mean_auc")).collect()
-    finally:
-        scores.unpersist()
-    return sorted((float(r[param]), r["mean_auc"]) for r in rows)
+def _held_out_auc(scores: DataFrame) -> float | None:
+    return exact_auc(scores, "score", "label").first()["auc"]
+
+
+def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
+    """(param, mean of the non-NULL per-fold values), sorted by param."""
+    groups: dict[float, list] = {}
+    for param, _, value in rows:
+        groups.setdefault(param, []).append(value)
+    out = []
+    for param, values in groups.items():
+        present = [v for v in values if v is not None]
+        out.append((param, sum(present) / len(present) if present else None))
+    return sorted(out)
 
 
 def logistic_sweep(frame: DataFrame, cs: Sequence[float] = C_GRID, parallelism: int | None = None):
     """[(C, mean held-out AUC)] over the grid."""
     frame = cached_frame(frame)
     try:
-        return mean_auc_by(logistic_fold_scores(frame, cs, parallelism), "c")
+        return _mean_by_param(_fold_fits(frame, cs, parallelism, _held_out_auc))
     finally:
         frame.unpersist()
 
 
 def logistic_hard_label_cv(frame: DataFrame, c: float, parallelism: int | None = None) -> float:
     """Mean over folds of (TPR + TNR) / 2 for 0/1 calls at probability > 0.5."""
+
+    def hard_auc(scores: DataFrame) -> float | None:
+        calls = scores.withColumn("call", (F.col("score") > 0.5).cast("int"))
+        return hard_label_rates(calls, "call", "label").first()["hard_auc"]
+
     frame = cached_frame(frame)
     try:
-        scores = logistic_fold_scores(frame, [c], parallelism)
-        calls = scores.withColumn("call", (F.col("score") > 0.5).cast("int"))
-        per_fold = hard_label_rates(calls, "call", "label", by=["fold"])
-        return per_fold.agg(F.avg("hard_auc")).first()[0]
+        return _mean_by_param(_fold_fits(frame, [c], parallelism, hard_auc))[0][1]
     finally:
         frame.unpersist()
 
@@ -188,17 +190,14 @@ def boosted_trees_sweep(
                 )
                 model = gbt.fit(frame.where(F.col("fold") != f))
                 held = frame.where(F.col("fold") == f)
-                return _truncated_scores(model, held, counts, model.treeWeights, mean=False).withColumn(
-                    "fold", F.lit(f)
-                )
+                scores = _truncated_scores(model, held, counts, model.treeWeights, mean=False)
+                per_count = exact_auc(scores, "score", "label", by=["trees"]).collect()
+                return [(float(r["trees"]), f, r["auc"]) for r in per_count]
 
             return fit
 
         parts = _run([job(f) for f in folds], _parallelism(frame, parallelism))
-        scores = parts[0]
-        for p in parts[1:]:
-            scores = scores.unionByName(p)
-        return [(int(t), a) for t, a in mean_auc_by(scores, "trees")]
+        return [(int(t), a) for t, a in _mean_by_param([row for part in parts for row in part])]
     finally:
         frame.unpersist()
 
@@ -223,15 +222,12 @@ def forest_regression_sweep(
                 model = rf.fit(frame.where(F.col("fold") != f))
                 held = frame.where(F.col("fold") == f)
                 scores = _truncated_scores(model, held, counts, [1.0] * max(counts), mean=True)
-                return r2_score(scores, "score", "label", by=["trees"]).withColumn("fold", F.lit(f))
+                per_count = r2_score(scores, "score", "label", by=["trees"]).collect()
+                return [(float(r["trees"]), f, r["r2"]) for r in per_count]
 
             return fit
 
         parts = _run([job(f) for f in folds], _parallelism(frame, parallelism))
-        per_fold = parts[0]
-        for p in parts[1:]:
-            per_fold = per_fold.unionByName(p)
-        rows = per_fold.groupBy("trees").agg(F.avg("r2").alias("mean_r2")).collect()
-        return sorted((int(r["trees"]), r["mean_r2"]) for r in rows)
+        return [(int(t), r2) for t, r2 in _mean_by_param([row for part in parts for row in part])]
     finally:
         frame.unpersist()
