@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddslab.operators.lines import bad_line_reason
 from oddslab.operators.ordered import running_before
-from oddslab.plans.loaders import CURRENT_COLUMNS, CURRENT_KEY, ODDS_COLUMNS, latest_per_key
+from oddslab.plans.loaders import CURRENT_COLUMNS, ODDS_COLUMNS, latest_per_key
 from oddslab.sources.tables import ODDS_LINES_SCHEMA
 from oddslab.storage import new_run_dir
 from oddslab.streaming.common import (
