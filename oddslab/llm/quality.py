@@ -79,25 +79,25 @@ def language_references(docs: DataFrame, common_words: int = 50) -> dict[str, tu
                 own = counts.setdefault(lang, Counter())
                 own.update(text.split())
                 own.update({f" {k}": int(n) for k, n in enumerate(char_histogram(text.encode())) if n})
+            for own in counts.values():
+                own[" 9"] = sum(n for key, n in own.items() if key[0] != " ")
             rows = [(lang, key, n) for lang, own in counts.items() for key, n in own.items()]
             yield pa.record_batch([pa.array(c) for c in zip(*rows)] if rows else [[], [], []], schema=_COUNTS)
 
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = labelled.mapInArrow(count, "lang string, key string, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    word = ~F.startswith("key", F.lit(" "))
     by_count = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "key")
-    top = counts.withColumn("is_word", word).withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= common_words)
-    totals = {r["lang"]: r["n"] for r in counts.where(word).groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    top = counts.withColumn("is_word", ~F.startswith("key", F.lit(" "))).withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= common_words)
     references: dict[str, tuple[np.ndarray, dict[str, int]]] = {}
     for r in top.collect():
-        chars, words = references.setdefault(r["lang"], (np.zeros(9), {}))
+        chars, words = references.setdefault(r["lang"], (np.zeros(10), {}))
         if r["is_word"]:
             words[r["key"]] = r["n"]
         else:
             chars[int(r["key"])] = r["n"]
-    for lang, (_, words) in references.items():
-        words[""] = totals.get(lang, 0) - sum(words.values())
-    return references
+    for chars, words in references.values():
+        words[""] = int(chars[9]) - sum(words.values())
+    return {lang: (chars[:9], words) for lang, (chars, words) in references.items()}
 
 
 _COUNTS = pa.schema([("lang", pa.string()), ("key", pa.string()), ("n", pa.int64())])
@@ -170,7 +170,7 @@ def judge_quality(
     min_words: int = 10,
     max_repeated_percent: int = 20,
     judged_words: int = 50,
-    max_char_distance: float = 0.25,
+    max_char_distance: float = 0.3,
     max_word_distance: float = 0.45,
 ) -> DataFrame:
     """Scores with ``base_failed`` and ``kept``, one row for each row of ``docs``.
