@@ -190,6 +190,18 @@ def learn_languages(docs: DataFrame, per_language: int = 1000, characters: int =
     return fit_language_model(sample["text"].tolist(), sample["lang"].tolist())
 
 
+def predict_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text; ``und`` and 0 for one without a letter."""
+    split = [_WORD.findall((t or "").lower()) for t in texts]
+    sizes = np.array([len(words) for words in split], np.int64)
+    some = sizes > 0
+    names, scores = np.full(len(split), UNDETERMINED, object), np.zeros(len(split))
+    if some.any() and model.labels:
+        mean = np.add.reduceat(model.probabilities(split), (np.cumsum(sizes) - sizes)[some]) / sizes[some, None]
+        names[some], scores[some] = np.array(model.labels, object)[mean.argmax(1)], mean.max(1).clip(0, 1)
+    return names, scores
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score``: the language of each whole text.
 
@@ -201,20 +213,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                texts = [_WORD.findall((t or "").lower()) for t in batch.column(1).to_pylist()]
-                found = model.probabilities(texts)
-                sizes = np.array([len(words) for words in texts])
-                some = sizes > 0
-                names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-                if some.any() and model.labels:
-                    mean = np.add.reduceat(found, (np.cumsum(sizes) - sizes)[some]) / sizes[some, None]
-                    names[some], scores[some] = np.array(model.labels, object)[mean.argmax(1)], mean.max(1).clip(0, 1)
+                names, scores = predict_languages(batch.column(1).to_pylist(), model)
                 yield pa.record_batch([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """``docs`` without the texts that are in none of the model's languages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 2000):
+                batch = whole.slice(k, 2000)
+                _, scores = predict_languages(batch.column(at).to_pylist(), model)
+                yield batch.filter(pa.array(scores >= least_score))
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(run, docs.schema)
+
+
 def language_runs(text: str | None, model: LanguageModel) -> list[tuple[str, int, int]]:
     """Stretches ``(language, start, end)`` of a code-switched text.
 

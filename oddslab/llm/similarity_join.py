@@ -307,6 +307,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     return near.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
+def drop_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates."""
+    others = similar_texts(docs, threshold).where("doc_id <> class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def similar_texts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes and link counts for all ``documents``."""
     return similar_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
