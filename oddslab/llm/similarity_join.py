@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslab.llm.exact_dedup import copy_groups
@@ -80,17 +80,23 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 def _buckets(sets: DataFrame, runs: int, bucket_size: int, folder: str) -> DataFrame:
     """``doc_id, run, node, size`` of the buckets of at least two sets.
 
-    A node splits until it has at most ``bucket_size`` sets, until a split leaves more
-    than half of it together, or until the run has used its share of the coordinates.
+    The root splits twice before buckets are counted, so that texts which share one
+    passage don't all meet.  A node then splits until it has at most ``bucket_size``
+    sets, until a split leaves more than half of it together, or until the run has
+    used its share of the coordinates.
     """
     spark = sets.sparkSession
     rows = sets.select("doc_id", "least", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
     rows = rows.select("*", F.col("run").cast("long").alias("node"), F.lit(None).cast("long").alias("parent_size"))
     leaves = []
     levels = COORDINATES // runs
-    for level in range(levels):
-        split = F.xxhash64("node", F.get("least", F.col("run") + level * runs)).alias("node")
-        rows = rows.select("doc_id", "run", "parent_size", split)
+
+    def path(level: int) -> Column:
+        return F.get("least", F.col("run") + level * runs)
+
+    for level in range(1, levels):
+        taken = [path(0), path(1)] if level == 1 else [path(level)]
+        rows = rows.select("doc_id", "run", "parent_size", F.xxhash64("node", *taken).alias("node"))
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         rows.join(sizes, "node").write.parquet(f"{folder}/level={level}")
         sized = spark.read.parquet(f"{folder}/level={level}").select("doc_id", "run", "node", "size", "parent_size")
@@ -273,8 +279,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     buckets = _buckets(sets, runs, bucket_size, f"{folder}/buckets")
     slot = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("by_run", r), F.lit(0).cast("long")))
     own = buckets.groupBy("doc_id").agg(F.collect_list(F.struct("run", "node", "size")).alias("met"))
-    own = own.withColumn("by_run", F.map_from_entries(F.transform("met", lambda m: F.struct(m["run"], m["node"])))).select("doc_id", slot.alias("leaves"), F.explode("met").alias("m"))
-    met = own.select("doc_id", "leaves", "m.*").join(sets.select("doc_id", "least"), "doc_id")
+    own = own.withColumn("by_run", F.map_from_entries(F.transform("met", lambda m: F.struct(m["run"], m["node"])))).select("doc_id", slot.alias("leaves"), "met")
+    met = own.join(sets.select("doc_id", "least"), "doc_id").select("doc_id", "leaves", "least", F.inline("met"))
     likely = f"doc_id long, {_TASK.replace(':', ' ')}"
     slack = 4 * math.sqrt(COORDINATES * threshold * (1 - threshold))
     _by_task(met, bucket_size).mapInArrow(_likely(runs, int(COORDINATES * threshold - slack)), likely).write.parquet(f"{folder}/likely")
