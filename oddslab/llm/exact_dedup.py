@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslab.storage import new_run_dir
+
 #: Reference result of :func:`exact_copies_at` for DuckDB.
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -56,9 +58,14 @@ def copy_groups(entries: DataFrame, id_col: str, keys: list[str], fan_in: int =
     Rows with equal ``keys`` are copies.  ``keep_id`` is the largest (or smallest)
     id of the group; null ids never win, and a group with null ids only has a null
     ``keep_id``.  A hot group is spread over the runs on the way up and on the way
-    back, so neither direction gathers it in one task.
+    back, so neither direction gathers it in one task.  The entries are written
+    first, so that the texts behind them are read and hashed once.
     """
-    run_count = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = entries.sparkSession
+    folder = new_run_dir(spark, "digests")
+    entries.write.parquet(folder)
+    entries = spark.read.parquet(folder)
+    run_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = entries.withColumn("run", F.pmod(F.xxhash64(id_col), F.lit(run_count))).repartition("run", *keys)
     pick = F.max if largest else F.min
     heads = dealt.groupBy("run", *keys).agg(pick(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
