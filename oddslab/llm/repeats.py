@@ -245,6 +245,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, surroundings_in_task: int
     folder = new_run_dir(spark, "repeats")
     _anchor_rows(docs, length).write.parquet(f"{folder}/anchors")
     anchors = spark.read.parquet(f"{folder}/anchors")
+    repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    anchors.join(repeated, "anchor", "left_semi").write.parquet(f"{folder}/repeated")
+    anchors = spark.read.parquet(f"{folder}/repeated")
     around = anchors.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("place"))
     around.join(around.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")), "anchor").where("n > 1 or kinds > 1").write.parquet(f"{folder}/around")
     around = spark.read.parquet(f"{folder}/around")
