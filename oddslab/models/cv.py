@@ -11,10 +11,10 @@ the per-fold numbers are then averaged per parameter.
 Logistic regression minimises  sum of log-loss + ||w||^2 / (2C)  with an
 unpenalised intercept.  MLlib minimises  mean log-loss + regParam/2 ||w||^2,
 so each fit uses ``regParam = 1 / (C * n_train)`` with ``n_train`` the rows
-of its own training folds.  Tree ensembles are fitted once per fold with the
+of its own training folds.  Boosted trees are fitted once per fold with the
 largest tree count; smaller counts are scored from the leading trees, which
-are exactly the trees a shorter boosting run (or a smaller seeded forest)
-would grow first.
+are exactly the trees a shorter boosting run would grow first.  Random forests
+are fitted once per fold and tree count.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 from oddslab.operators.metrics import exact_auc, hard_label_rates, r2_score
 
 C_GRID = tuple(10.0**e for e in range(-5, 6))
-# Rows per partition of a cached evaluation frame: enough work per task that
-# the many short iterative jobs of a sweep are not dominated by task overhead.
-ROWS_PER_PARTITION = 200_000
 TREE_COUNTS = (10, 20, 30, 40)
 DEFAULT_PARALLELISM = 4
 
@@ -49,14 +46,14 @@ def fold_sizes(frame: DataFrame) -> dict[int, int]:
 
 
 def cached_frame(frame: DataFrame) -> DataFrame:
-    """Persist the evaluation columns, spread over partitions sized by row count."""
-    slim = frame.select("features", "label", "fold")
-    n = slim.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return slim.repartition(parts).persist()
+    """Persist the evaluation columns, spread over at least as many partitions as
+    the cluster has cores.  The plan behind them runs once."""
+    spark = frame.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.select("features", "label", "fold").repartition(parts).persist()
 
 
-def logistic(c: float, n_train: int, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegression:
+def logistic(c: float, n_train: int, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegression:
     """L2 logistic regression with penalty ||w||^2 / (2C) on the summed loss."""
     return LogisticRegression(
         featuresCol="features",
@@ -103,14 +100,13 @@ def _held_out_auc(scores: DataFrame) -> float | None:
 
 
 def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
-    """(param, mean of the non-NULL per-fold values), sorted by param."""
+    """(param, mean over folds), sorted by param; NULL if a fold has no value."""
     groups: dict[float, list] = {}
     for param, _, value in rows:
         groups.setdefault(param, []).append(value)
     out = []
     for param, values in groups.items():
-        present = [v for v in values if v is not None]
-        out.append((param, sum(present) / len(present) if present else None))
+        out.append((param, None if None in values else sum(values) / len(values)))
     return sorted(out)
 
 
@@ -214,20 +210,16 @@ def forest_regression_sweep(
     try:
         folds = sorted(fold_sizes(frame))
 
-        def job(f: int):
+        def job(trees: int, f: int):
             def fit():
-                rf = RandomForestRegressor(
-                    featuresCol="features", labelCol="label", numTrees=max(counts), maxDepth=depth, seed=seed
-                )
-                model = rf.fit(frame.where(F.col("fold") != f))
-                held = frame.where(F.col("fold") == f)
-                scores = _truncated_scores(model, held, counts, [1.0] * max(counts), mean=True)
-                per_count = r2_score(scores, "score", "label", by=["trees"]).collect()
-                return [(float(r["trees"]), f, r["r2"]) for r in per_count]
+                # A shorter forest isn't the beginning of a longer one, so each count is fitted.
+                rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
+                held = rf.fit(frame.where(F.col("fold") != f)).transform(frame.where(F.col("fold") == f))
+                return (float(trees), f, r2_score(held, "prediction", "label").first()["r2"])
 
             return fit
 
-        parts = _run([job(f) for f in folds], _parallelism(frame, parallelism))
-        return [(int(t), r2) for t, r2 in _mean_by_param([row for part in parts for row in part])]
+        rows = _run([job(t, f) for t in counts for f in folds], _parallelism(frame, parallelism))
+        return [(int(t), r2) for t, r2 in _mean_by_param(rows)]
     finally:
         frame.unpersist()

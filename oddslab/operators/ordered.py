@@ -97,13 +97,17 @@ def _range_partition(df: DataFrame, sort_cols: Sequence[Column], buckets: int |
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL as a value, keeping the left key columns."""
+    """Join on ``keys`` treating NULL as a value; rows found on one side only keep
+    that side's keys."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(r, cond, how)
+    if how == "full_outer":
+        joined = joined.withColumns({k: F.coalesce(k, f"_r_{k}") for k in keys})
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def global_rank(

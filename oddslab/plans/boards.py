@@ -91,31 +91,17 @@ def odds_board_instant(lines: DataFrame, snapshot: int, market: int, instant) ->
         lines.where(
             (F.col("ts_ref") == snapshot)
             & (F.col("rtv_ref") == market)
-            & (F.col("snapshot_time") == F.lit(instant).cast("timestamp_ntz"))
+            & (F.col("snapshot_time") == F.lit(str(instant)).cast("timestamp_ntz"))
         ),
         ["match_ref", "house_ref", "line_value"],
     )
     cells = rows.groupBy("match_ref", "house_ref").agg(
         F.count(F.lit(1)).alias("_n"), F.first("line_value").alias("_v")
     )
-    return cells.select(
-        "match_ref",
-        "house_ref",
-        F.when(
-            F.col("_n") > 1,
-            F.raise_error(
-                F.concat(
-                    F.lit("odds board cell holds several quotes: match "),
-                    F.col("match_ref").cast("string"),
-                    F.lit(", house "),
-                    F.col("house_ref").cast("string"),
-                )
-            ),
-        )
-        .otherwise(F.col("_v"))
-        .cast("double")
-        .alias("line_value"),
-    )
+    doubled = F.concat_ws(" ", F.lit("odds board cell holds several quotes: match"), "match_ref", F.lit("house"), "house_ref")
+    # The check is a filter, so that it runs even if no column of the result is read.
+    checked = cells.where(F.when(F.col("_n") > 1, F.raise_error(doubled).cast("boolean")).otherwise(True))
+    return checked.select("match_ref", "house_ref", F.col("_v").cast("double").alias("line_value"))
 
 
 def busiest_clean_instant(lines: DataFrame, snapshot: int, market: int):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -17,12 +16,11 @@ def csv_scan(
 
     Pass ``schema`` in production: inference reads the data twice and can
     change types between files.  Without it, types are inferred.  ``key``
-    names the row key; it stays an ordinary column, checked to be non-NULL."""
+    names the row key, which must be one of the columns; rows with an empty key
+    are kept."""
     reader = spark.read.option("header", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
-    if key is not None:
-        if key not in df.columns:
-            raise ValueError(f"key column {key!r} not in {df.columns}")
-        df = df.where(F.col(key).isNotNull())
+    if key is not None and key not in df.columns:
+        raise ValueError(f"key column {key!r} not in {df.columns}")
     return df

@@ -9,6 +9,7 @@ never collide and nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,8 @@ def output_root(spark: SparkSession) -> str:
 
     Order of preference: ``spark.oddslab.output.dir``, the checkpoint
     directory set on the session (``spark.checkpoint.dir``), then
-    ``<spark.sql.warehouse.dir>/oddslab``.
+    ``<spark.sql.warehouse.dir>/oddslab``.  On a cluster a machine-local
+    warehouse is refused.
     """
     explicit = spark.conf.get(_ROOT_CONF, None)
     if explicit:
@@ -31,14 +33,10 @@ def output_root(spark: SparkSession) -> str:
         ckpt = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/oddslab"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/oddslab"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint directory if the session has none."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(output_root(spark) + "/_checkpoints")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
+    return warehouse + "/oddslab"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,10 @@ class VersionedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/commits")
-        except Exception:
+        except AnalysisException as exc:
+            # Only a missing path means that nothing is committed yet.
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_batch(self, before: int | None = None) -> int | None:

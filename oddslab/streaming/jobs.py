@@ -107,7 +107,9 @@ def stream_hourly_quote_counts(
     (house, hour, match); both are update-mode aggregates upserted by key."""
     use_rocksdb_state(spark)
     stream = read_odds_stream(spark, source, files_per_batch).withColumn(
-        "window_start", F.date_trunc("hour", F.col("snapshot_time")).cast("timestamp_ntz")
+        "window_start",
+        # date_trunc would go through the session's time zone and shift hours at clock changes.
+        F.expr("snapshot_time - make_dt_interval(0, 0, minute(snapshot_time), extract(SECOND FROM snapshot_time))"),
     )
     quotes = (
         stream.dropDuplicates(["line_id"])
@@ -183,7 +185,7 @@ def stream_late_quotes(
         rows = rows.persist()
         try:
             running = running_before(rows, "snapshot_time", order=["line_id"], how="max", out="_in_batch")
-            carried = F.lit(seen_time).cast("timestamp_ntz") if seen_time is not None else F.lit(None).cast("timestamp_ntz")
+            carried = F.lit(str(seen_time)).cast("timestamp_ntz") if seen_time is not None else F.lit(None).cast("timestamp_ntz")
             seen = running.withColumn("seen_max", F.greatest(F.col("_in_batch"), carried))
             limit = F.col("seen_max") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
             late = seen.where(F.col("snapshot_time") < limit).select(
