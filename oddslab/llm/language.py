@@ -220,8 +220,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without the texts that are in none of the model's languages."""
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
+    """``docs`` without the texts that have no letter or no recognisable language.
+
+    A text that mixes languages of the model scores low for each of them and is
+    kept, so ``least_score`` is only a little above chance for four languages.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
