@@ -5,7 +5,7 @@ stream a data folder's odds log into a fresh run folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddslab.operators.lines import bad_line_reason
@@ -161,57 +161,52 @@ def stream_late_quotes(
     """Route quotes checked more than ``lateness_seconds`` before the latest
     check time already delivered to a side table.
 
-    Arrival order is line-id order: the log is appended in id order, and a
-    stream of several micro-batches must deliver it so (one batch may hold
-    any order).  A small progress table per micro-batch
-    carries the greatest line id and check time delivered so far; a batch
-    ignores ids at or below that line id (second deliveries), computes each
-    row's ``seen_max`` from the carried maximum and a running maximum over
-    its own rows, writes its late rows to its own folder and commits the new
-    progress.  A replayed batch recomputes exactly the same output."""
+    Arrival order is line-id order, whatever the order of the files.  Each
+    micro-batch stores the lines it sees for the first time and works out the
+    late ones from its smallest new id on; rows below that id can't change.  In
+    a log delivered in id order these are the new rows only.  If a file comes
+    too late, the rows above its ids are judged again, and the newer verdict
+    counts.  A replayed batch recomputes exactly the same output."""
     stream = read_odds_stream(spark, source, files_per_batch)
     progress = VersionedTable(spark, f"{out_dir}/progress")
-    late_path = f"{out_dir}/late_quotes"
+    late_path, seen_path = f"{out_dir}/late_quotes", f"{out_dir}/seen"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        prev_id = progress.latest_batch(before=batch_id)
-        seen_id, seen_time = None, None
-        if prev_id is not None:
-            row = progress.version(prev_id).first()
-            seen_id, seen_time = row["max_line_id"], row["max_time"]
-        rows = batch.select("line_id", "match_ref", "house_ref", "ts_ref", "snapshot_time").dropDuplicates(["line_id"])
-        if seen_id is not None:
-            rows = rows.where(F.col("line_id") > seen_id)
-        rows = rows.persist()
-        try:
-            running = running_before(rows, "snapshot_time", order=["line_id"], how="max", out="_in_batch")
-            carried = F.lit(str(seen_time)).cast("timestamp_ntz") if seen_time is not None else F.lit(None).cast("timestamp_ntz")
-            seen = running.withColumn("seen_max", F.greatest(F.col("_in_batch"), carried))
-            limit = F.col("seen_max") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-            late = seen.where(F.col("snapshot_time") < limit).select(
-                *LATE_COLUMNS[:-1],
-                F.timestamp_diff("SECOND", F.col("snapshot_time"), F.col("seen_max")).cast("long").alias("delay_seconds"),
-            )
-            late.write.mode("overwrite").parquet(f"{late_path}/batch={batch_id:010d}")
-            stats = rows.agg(F.max("line_id").alias("b_id"), F.max("snapshot_time").alias("b_time")).first()
-            new_id = stats["b_id"] if seen_id is None or (stats["b_id"] is not None and stats["b_id"] > seen_id) else seen_id
-            times = [t for t in (seen_time, stats["b_time"]) if t is not None]
-            state = spark.createDataFrame(
-                [(new_id, max(times) if times else None)], "max_line_id long, max_time timestamp_ntz"
-            )
-            progress.apply(state, batch_id, lambda prev, b: b)
-        finally:
-            rows.unpersist()
+        new = batch.select(*LATE_COLUMNS[:5]).dropDuplicates(["line_id"])
+        earlier = None
+        if progress.latest_batch(before=batch_id) is not None:
+            earlier = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).drop("batch")
+            new = new.join(earlier.select("line_id"), "line_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id:010d}")
+        rows = spark.read.parquet(f"{seen_path}/batch={batch_id:010d}")
+        first_id = rows.agg(F.min("line_id")).first()[0]
+        carried = None
+        if earlier is not None and first_id is not None:
+            rows = rows.unionByName(earlier.where(F.col("line_id") >= first_id))
+            carried = earlier.where(F.col("line_id") < first_id).agg(F.max("snapshot_time").cast("string")).first()[0]
+        running = running_before(rows, "snapshot_time", order=["line_id"], how="max", out="_running")
+        seen = running.withColumn("seen_max", F.greatest("_running", F.lit(carried).cast("timestamp_ntz")))
+        limit = F.col("seen_max") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+        late = seen.where(F.col("snapshot_time") < limit).select(
+            *LATE_COLUMNS[:-1],
+            F.timestamp_diff("SECOND", F.col("snapshot_time"), F.col("seen_max")).cast("long").alias("delay_seconds"),
+        )
+        late.write.mode("overwrite").parquet(f"{late_path}/batch={batch_id:010d}")
+        state = spark.createDataFrame([(batch_id, first_id)], "batch int, first_id long")
+        progress.apply(state, batch_id, lambda prev, b: b if prev is None else prev.unionByName(b))
 
     run_until_caught_up(
         stream.writeStream.foreachBatch(route).option("checkpointLocation", f"{out_dir}/_checkpoints/late_quotes")
     )
-    committed = progress.latest_batch()
-    if committed is None:
+    batches = progress.read()
+    if batches is None:
         return spark.createDataFrame([], "line_id long, match_ref long, house_ref int, ts_ref long, "
                                      "snapshot_time timestamp_ntz, seen_max timestamp_ntz, delay_seconds long")
-    late = spark.read.parquet(late_path)
-    return late.where(F.col("batch") <= committed).select(*LATE_COLUMNS)
+    # One row per micro-batch: its verdicts hold below the ids that later batches judged again.
+    later = Window.orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    valid = batches.select("batch", F.min("first_id").over(later).alias("judged_again"))
+    late = spark.read.parquet(late_path).join(valid, "batch")
+    return late.where("judged_again IS NULL OR line_id < judged_again").select(*LATE_COLUMNS)
 
 
 def stream_late_quotes_at(spark: SparkSession, data_dir: str) -> DataFrame:

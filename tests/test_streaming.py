@@ -100,6 +100,16 @@ def test_late_quotes_after_restart(spark, odd_dir, split_log):
     assert_same_rows(got, odd_dir, activity.LATE_QUOTES_SQL)
 
 
+def test_late_quotes_from_files_out_of_id_order(spark, odd_dir, split_log):
+    landing = _landing(tempfile.mkdtemp(prefix="oddslab-landing-"), [split_log[1], split_log[4]])
+    out = tempfile.mkdtemp(prefix="oddslab-stream-out-")
+    jobs.stream_late_quotes(spark, landing, out, files_per_batch=1)
+    _landing(landing, split_log[:3])
+    jobs.stream_late_quotes(spark, landing, out, files_per_batch=1)
+    _landing(landing, split_log)
+    assert_same_rows(jobs.stream_late_quotes(spark, landing, out), odd_dir, activity.LATE_QUOTES_SQL)
+
+
 def test_single_file_source(spark, sf_small):
     got = jobs.stream_match_activity_at(spark, sf_small)
     assert_same_rows(got, sf_small, ACTIVITY_SQL)
