@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby, islice
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -96,11 +95,10 @@ def repair_roles(roles: list[str | None], start: int = _START, end: int | None =
     return out[::-1]
 
 
-def _chain(segments: pd.DataFrame) -> pd.DataFrame:
-    """First state and last role of each segment of one conversation."""
-    segments = segments.sort_values("part", ignore_index=True)
+def chain_segments(tables: list[list[float]]) -> list[tuple[int, int]]:
+    """First state and last role of each segment of one conversation, from its costs."""
     costs, back = [_NEVER] * 3 + [0.0], []
-    for table in segments["costs"]:
+    for table in tables:
         ways = [min((costs[s] + table[3 * s + n], s) for s in range(4)) for n in range(3)]
         costs = [w[0] for w in ways] + [_NEVER]
         back.append([w[1] for w in ways])
@@ -109,9 +107,23 @@ def _chain(segments: pd.DataFrame) -> pd.DataFrame:
     for ways in reversed(back):
         states.append((ways[end], end))
         end = ways[end]
-    first, last = zip(*reversed(states))
-    final = segments["part"] == segments["part"].max()
-    return segments[["conv_id", "part"]].assign(first=first, last=last, final=final)
+    return states[::-1]
+
+
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``chain_segments`` for rows of ``conv_id, part, costs`` in that order."""
+
+    def ends() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for conv_id, group in groupby(rows, key=lambda r: r[0]):
+            _, parts, tables = zip(*group)
+            for part, (first, last) in zip(parts, chain_segments(tables)):
+                yield conv_id, part, first, last, part == parts[-1]
+
+    found = ends()
+    while some := list(islice(found, 5000)):
+        types = pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), types)], names=["conv_id", "part", "first", "last", "final"])
 
 
 def _message(role: int) -> str:
@@ -181,7 +193,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.list_(pa.float64())))], names=["conv_id", "part", "costs"])
 
     costs = segments.select("conv_id", "part", "place", "role").mapInArrow(reduce, "conv_id long, part int, costs array<double>")
-    ends = costs.groupBy("conv_id").applyInPandas(_chain, "conv_id long, part int, first int, last int, final boolean")
+    costs = costs.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ends = costs.mapInArrow(_chained, "conv_id long, part int, first int, last int, final boolean")
     ends.write.parquet(f"{folder}/ends")
     ends = spark.read.parquet(f"{folder}/ends").toDF("id", "p", "first", "last", "final")
     joined = segments.join(ends, segments["conv_id"].eqNullSafe(ends["id"]) & (segments["part"] == ends["p"]))
