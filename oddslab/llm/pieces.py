@@ -3,13 +3,14 @@
 Words of equal length advance together, one character at a time.  At each position
 the hashes of all substrings that end there probe the sorted hashes of the
 vocabulary.  The pieces found compete for the position, and a vectorised maximum
-stores the winner as a back pointer.
+over those that may stand there is stored as a back pointer.
 
 The vocabulary is a byte-pair one, whose encoding is defined by merges and not by a
 sum of scores.  What makes the search exact is a property of merging: a sequence of
 pieces is the encoding of its text if and only if each pair of neighbours is the
 encoding of theirs.  So a piece may only follow the winner before it if merging
-leaves the two apart.  Which pairs do is found out once per pair and remembered.
+leaves the two apart.  Which pairs do is found out once and remembered in a table of
+fixed size.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _REMEMBERED = 500_000
+_PAIR_BITS = 21
 
 
 class PieceTokenizer:
@@ -67,7 +69,8 @@ class PieceTokenizer:
         marks = "".join(m for m in ".,;:!?" if not any(re.search(rf"[^\W_]\{m}", p) for p in self._rank))
         ended = f"{_SPACE}*[^\\W_]+(?=[{marks}])|" if marks else ""
         self._words = re.compile(f"{ended}{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
-        self._apart = np.array([0], np.int64), np.array([True])  # sorted pair codes, and whether merging leaves them apart
+        # Checked pairs by the hash of their code: twice the code, plus one if merging leaves them apart.
+        self._pairs = np.full(1 << _PAIR_BITS, -1, np.int64)
         self._known: dict[str, bytes] = {}
 
     @staticmethod
@@ -79,27 +82,35 @@ class PieceTokenizer:
 
     def _stay_apart(self, a: int, b: int) -> bool:
         """Whether byte-pair merging of two joined pieces gives the two back."""
-        parts = [*self._pieces[a], *self._pieces[b]]
-        while len(parts) > 1:
-            rank, k = min((self._rank.get(x + y, np.inf), k) for k, (x, y) in enumerate(zip(parts, parts[1:])))
-            if rank == np.inf:
-                break
+        parts, rank = [*self._pieces[a], *self._pieces[b]], self._rank
+        ranks = [rank.get(x + y, np.inf) for x, y in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != np.inf:
+            k = ranks.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del ranks[k]
+            for j in range(max(k - 1, 0), min(k + 1, len(ranks))):
+                ranks[j] = rank.get(parts[j] + parts[j + 1], np.inf)
         return parts == [self._pieces[a], self._pieces[b]]
 
     def _compatible(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """``_stay_apart`` for arrays.  No merge reaches a character without a piece."""
-        codes = before.astype(np.int64) * (self._unknown + 1) + piece
-        codes[(before == self._unknown) | (piece == self._unknown)] = 0
-        at = np.searchsorted(self._apart[0], codes).clip(max=len(self._apart[0]) - 1)
-        if (missing := self._apart[0][at] != codes).any():
-            new = np.unique(codes[missing])
-            found = np.array([self._stay_apart(*divmod(int(c), self._unknown + 1)) for c in new])
-            every = np.concatenate([self._apart[0], new])
-            order = np.argsort(every)
-            self._apart = every[order], np.concatenate([self._apart[1], found])[order]
-            at = np.searchsorted(self._apart[0], codes)
-        return self._apart[1][at]
+        apart = np.ones(len(piece), bool)
+        plain = np.flatnonzero((before != self._unknown) & (piece != self._unknown))
+        codes = before[plain].astype(np.int64) * self._unknown + piece[plain]
+        slots = self._slots(codes)
+        stored = self._pairs[slots]
+        found = (stored & 1).astype(bool)
+        if (missing := stored >> 1 != codes).any():
+            new, place = np.unique(codes[missing], return_inverse=True)
+            checked = np.array([self._stay_apart(*divmod(c, self._unknown)) for c in new.tolist()])
+            self._pairs[self._slots(new)] = new << 1 | checked
+            found[missing] = checked[place]
+        apart[plain] = found
+        return apart
+
+    @staticmethod
+    def _slots(codes: np.ndarray) -> np.ndarray:
+        return codes.astype(np.uint64) * _BASE >> np.uint64(64 - _PAIR_BITS)
 
     def _search(self, words: list[str]) -> list[list[int]]:
         """Encode words of one length together."""
@@ -119,15 +130,17 @@ class PieceTokenizer:
             piece = np.full(keys.shape, -1)
             piece[likely] = np.where(self._keys[at] == keys[likely], self._ids[at], -1)
             piece[:, 0] = np.where(piece[:, 0] < 0, self._unknown, piece[:, 0])
-            row, column = np.nonzero(piece >= 0)
-            start = end - sizes[column]
-            fits = start == 0
-            inner = np.flatnonzero(~fits)
-            fits[inner] = self._compatible(last[row[inner], start[inner]], piece[row[inner], column[inner]])
-            score = np.zeros(piece.shape, np.int64)
-            score[row[fits], column[fits]] = sizes[column[fits]]
-            back[:, end] = score.max(1)
-            last[:, end] = piece[np.arange(n), back[:, end] - 1]
+            # One candidate fits each word; the longest mostly does, so it is tried first.
+            left, length_of = np.arange(n), np.where(piece >= 0, sizes, 0)
+            while len(left):
+                size = length_of[left].max(1)
+                start, ids = end - size, piece[left, size - 1]
+                fits = start == 0
+                inner = np.flatnonzero(~fits)
+                fits[inner] = self._compatible(last[left[inner], start[inner]], ids[inner])
+                back[left[fits], end], last[left[fits], end] = size[fits], ids[fits]
+                length_of[left, size - 1] = 0
+                left = left[~fits]
         return self._trace(words, last, back)
 
     def _trace(self, words: list[str], last: np.ndarray, back: np.ndarray) -> list[bytes]:
