@@ -1,7 +1,7 @@
 """Scans over a global order without funnelling data into one task.
 
 A window with no ``partitionBy`` sends every row to a single task.  These
-operators instead range-partition the rows on the sort key, scan each range
+operators instead range-partition the rows on the sort key, store them, scan each range
 in parallel with a partitioned window, summarise each range in one small row,
 carry those summaries across ranges, and join the carry back.  The summary
 table has at most (number of ranges) x (number of groups in a range) rows.
@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddslab.storage import new_run_dir
+
 _BUCKET = "_range_bucket"
-_SAMPLE_PER_BUCKET = 64
-_SAMPLE_SEED = 1_000_003
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -29,71 +29,17 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _null_first(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
-
-
-def _range_bounds(keyed: DataFrame, buckets: int) -> list[tuple]:
-    """Split points of the key distribution, from a bounded sample.
-
-    About ``64 * buckets`` sampled keys reach the driver, whatever the data
-    size; the bounds become literals, so every recomputation of a partition
-    assigns the same range to the same key."""
-    if buckets <= 1:
-        return []
-    n = keyed.count()
-    if n == 0:
-        return []
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
-    sample = sorted((tuple(r) for r in keyed.sample(False, fraction, _SAMPLE_SEED).collect()), key=_null_first)
-    if not sample:
-        return []
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[len(sample) * i // buckets]
-        if not bounds or _null_first(b) > _null_first(bounds[-1]):
-            bounds.append(b)
-    return bounds
-
-
-def _bucket_expr(keyed: DataFrame, bounds: list[tuple]) -> Column:
-    """Range index of the key: the number of bounds at or below it, found by
-    a binary search written as nested CASE expressions (depth log2 of the
-    bucket count)."""
-    fields = keyed.schema.fields
-    if len(fields) == 1:
-        key = F.col(fields[0].name)
-
-        def at_least(b: tuple) -> Column:
-            return key >= F.lit(b[0]).cast(fields[0].dataType)
-    else:
-        key = F.struct(*[F.col(f.name) for f in fields])
-
-        def at_least(b: tuple) -> Column:
-            return key >= F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(at_least(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
 def _range_partition(df: DataFrame, sort_cols: Sequence[Column], buckets: int | None) -> DataFrame:
-    """Tag each row with the index of its key range.
-
-    Range indexes increase with the sort order of ``sort_cols`` (ascending;
-    negate a numeric column to scan it descending), and equal keys share a
-    range.  No shuffle happens here: the partitioned window that follows
-    shuffles once on the range index."""
-    n = _buckets(df, buckets)
-    names = [f"_range_key_{i}" for i in range(len(sort_cols))]
-    tagged = df.select("*", *[c.alias(nm) for c, nm in zip(sort_cols, names)])
-    keyed = tagged.select(*names)
-    bounds = _range_bounds(keyed, n)
-    return tagged.withColumn(_BUCKET, _bucket_expr(keyed, bounds)).drop(*names)
+    """The rows of ``df``, stored with the index of their key range.
+
+    Range indexes increase with the sort order of ``sort_cols`` (ascending, NULL
+    first; negate a numeric column to scan it descending), and equal keys share a
+    range.  Storing the rows keeps the plan behind them from running again for each
+    later step, and a row's range from changing when a lost task is repeated."""
+    spark, folder = df.sparkSession, new_run_dir(df.sparkSession, "ranges")
+    ranged = df.repartitionByRange(_buckets(df, buckets), *sort_cols).withColumn(_BUCKET, F.spark_partition_id())
+    ranged.write.parquet(folder)
+    return spark.read.schema(ranged.schema).parquet(folder)
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
