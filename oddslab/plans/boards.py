@@ -9,7 +9,7 @@ the busiest check instant whose board is well formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddslab.functions.odds import binary_label, concat_key, implied_probability
@@ -278,11 +278,27 @@ FROM cells
 """
 
 
+def opening_and_live(include_increment: bool = False) -> dict[str, Column]:
+    """Aggregates by name: highest opening and live odds, and highest live increment if asked for."""
+    measures = {
+        "start_value": F.max(F.when(is_opening(), F.col("line_value"))),
+        "next_value": F.max(F.when(is_live(), F.col("line_value"))),
+    }
+    if include_increment:
+        measures["line_increment"] = F.max(F.when(is_live(), F.col("line_increment")))
+    return measures
+
+
 def snapshot_table(
-    lines: DataFrame, results: DataFrame, snapshot: int, market: int = 1, houses: list | None = None
+    lines: DataFrame,
+    results: DataFrame,
+    snapshot: int,
+    market: int = 1,
+    houses: list | None = None,
+    include_increment: bool = False,
 ) -> DataFrame:
-    """Per settled match x house of one snapshot: highest opening and live odds
-    (NULL when absent) and the label (outcome == market).
+    """Per settled match x house of one snapshot: highest opening and live odds,
+    and live increment if asked for (NULL when absent), and the label (outcome == market).
 
     Houses are those quoting the market in the snapshot unless ``houses`` is
     given (scoring reuses the training houses).  Built as a pivot over the
@@ -291,31 +307,23 @@ def snapshot_table(
     rows = lines.where((F.col("ts_ref") == snapshot) & (F.col("rtv_ref") == market))
     keys = houses if houses is not None else pivot_keys(rows, "house_ref")
     settled = settled_results(results)
-    wide = pivot_measures(
-        rows.join(settled, "match_ref"),
-        ["match_ref", "result"],
-        "house_ref",
-        keys,
-        {
-            "start_value": F.max(F.when(is_opening(), F.col("line_value"))),
-            "next_value": F.max(F.when(is_live(), F.col("line_value"))),
-        },
-    )
-    long = unpivot_measures(
-        wide, ["match_ref", "result"], "house_ref", keys, ["start_value", "next_value"]
-    )
+    measures = opening_and_live(include_increment)
+    wide = pivot_measures(rows.join(settled, "match_ref"), ["match_ref", "result"], "house_ref", keys, measures)
+    long = unpivot_measures(wide, ["match_ref", "result"], "house_ref", keys, list(measures))
     return long.select(
         "match_ref",
         "house_ref",
-        F.col("start_value").cast("double").alias("start_value"),
-        F.col("next_value").cast("double").alias("next_value"),
+        *[F.col(m).cast("double").alias(m) for m in measures],
         binary_label(F.col("result"), market).alias("label"),
     )
 
 
-def snapshot_features(lines: DataFrame, results: DataFrame, snapshot: int) -> DataFrame:
-    """Model table for one snapshot: missing odds as 0."""
-    return snapshot_table(lines, results, snapshot).fillna(0.0, ["start_value", "next_value"])
+def snapshot_features(
+    lines: DataFrame, results: DataFrame, snapshot: int, include_increment: bool = False
+) -> DataFrame:
+    """Model table for one snapshot: missing odds and increments as 0."""
+    table = snapshot_table(lines, results, snapshot, include_increment=include_increment)
+    return table.fillna(0.0, list(opening_and_live(include_increment)))
 
 
 def fill_both_ways_board(lines: DataFrame, results: DataFrame, snapshot: int) -> DataFrame:

@@ -19,6 +19,7 @@ from oddslab.models import cv
 from oddslab.operators import games as G
 from oddslab.operators.lines import settled_results
 from oddslab.operators.pivot import pivot_keys, pivot_measures
+from oddslab.plans.boards import opening_and_live
 from oddslab.plans.loaders import game_table_profile
 from oddslab.plans.series import outcome_features
 from oddslab.sources.tables import (
@@ -72,16 +73,23 @@ def column_scaled_frame(train: DataFrame, test: DataFrame) -> DataFrame:
     return _frame(_with_folds(scaled), cols)
 
 
-def row_scaled(games: DataFrame, numeric: list[str]) -> DataFrame:
-    filled = games.select(G.KEY, *[c for c in games.columns if c not in numeric and c != G.KEY], *G.zero_filled(numeric))
-    return G.row_standardize(filled, numeric)
+def scaled_numeric(games: DataFrame, numeric: list[str], axis: str = "row") -> DataFrame:
+    """``games`` with its numeric columns zero-filled and z-scored, within each game
+    (``axis="row"``) or per column over all games (``"column"``)."""
+    if axis not in ("row", "column"):
+        raise ValueError(f"axis must be 'row' or 'column', not {axis!r}")
+    others = [c for c in games.columns if c not in numeric]
+    filled = games.select(*others, *G.zero_filled(numeric))
+    if axis == "row":
+        return G.row_standardize(filled, numeric)
+    return filled.select(*others, *G.standardize_columns(numeric, G.column_stats(filled, numeric)))
 
 
-def row_scaled_frame(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Numeric features (no lobby or hero columns), zero-filled, z-scored within each game."""
+def numeric_frame(train: DataFrame, test: DataFrame, axis: str = "row") -> DataFrame:
+    """Numeric features (no lobby or hero columns), scaled along ``axis``."""
     numeric = G.numeric_columns(G.feature_columns(train, test))
     games = G.distinct_games(train).select(G.KEY, G.LABEL, *numeric)
-    return _frame(_with_folds(row_scaled(games, numeric)), numeric)
+    return _frame(_with_folds(scaled_numeric(games, numeric, axis)), numeric)
 
 
 def vocabulary_positions(train: DataFrame, test: DataFrame, limit: int = 100_000) -> dict[int, int]:
@@ -93,18 +101,20 @@ def vocabulary_positions(train: DataFrame, test: DataFrame, limit: int = 100_000
     return {r.hero_id: r.position for r in rows}
 
 
-def lineup_features(games: DataFrame, numeric: list[str], positions: dict[int, int]) -> DataFrame:
-    """Row-scaled numeric features plus the signed hero bag as one vector."""
-    scaled = row_scaled(games, numeric)
+def lineup_features(games: DataFrame, numeric: list[str], positions: dict[int, int], axis: str = "row") -> DataFrame:
+    """Scaled numeric features plus the signed hero bag as one vector."""
+    scaled = scaled_numeric(games, numeric, axis)
     with_bag = scaled.withColumn("_bag", array_to_vector(G.signed_bag_array(positions)))
     return _assemble(with_bag, [*numeric, "_bag"])
 
 
-def lineup_frame(train: DataFrame, test: DataFrame, positions: dict[int, int] | None = None) -> DataFrame:
+def lineup_frame(
+    train: DataFrame, test: DataFrame, positions: dict[int, int] | None = None, axis: str = "row"
+) -> DataFrame:
     numeric = G.numeric_columns(G.feature_columns(train, test))
     positions = vocabulary_positions(train, test) if positions is None else positions
     games = G.distinct_games(train).select(G.KEY, G.LABEL, *numeric, *G.HERO_COLUMNS)
-    assembled = lineup_features(_with_folds(games), numeric, positions)
+    assembled = lineup_features(_with_folds(games), numeric, positions, axis)
     return assembled.select(G.KEY, "features", F.col(G.LABEL).cast("double").alias("label"), "fold")
 
 
@@ -143,26 +153,26 @@ def logistic_sweep_all(train: DataFrame, test: DataFrame) -> DataFrame:
     return _c_table(train.sparkSession, cv.logistic_sweep(column_scaled_frame(train, test)), False)
 
 
-def logistic_sweep_numeric(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Held-out AUC per C without categorical columns, row-scaled; best C marked."""
-    return _c_table(train.sparkSession, cv.logistic_sweep(row_scaled_frame(train, test)), True)
+def logistic_sweep_numeric(train: DataFrame, test: DataFrame, axis: str = "row") -> DataFrame:
+    """Held-out AUC per C without categorical columns, scaled along ``axis``; best C marked."""
+    return _c_table(train.sparkSession, cv.logistic_sweep(numeric_frame(train, test, axis)), True)
 
 
-def logistic_sweep_lineups(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Held-out AUC per C on row-scaled numeric features plus the signed hero bag."""
-    return _c_table(train.sparkSession, cv.logistic_sweep(lineup_frame(train, test)), False)
+def logistic_sweep_lineups(train: DataFrame, test: DataFrame, axis: str = "row") -> DataFrame:
+    """Held-out AUC per C on numeric features scaled along ``axis`` plus the signed hero bag."""
+    return _c_table(train.sparkSession, cv.logistic_sweep(lineup_frame(train, test, axis=axis)), False)
 
 
 def hard_label_cv_auc(train: DataFrame, test: DataFrame, c: float = 1e-4) -> DataFrame:
     """Mean over folds of (TPR + TNR) / 2 for hard logistic calls at one C."""
-    score = cv.logistic_hard_label_cv(row_scaled_frame(train, test), c)
+    score = cv.logistic_hard_label_cv(numeric_frame(train, test), c)
     return train.sparkSession.createDataFrame([(float(c), score)], "c double, mean_hard_auc double")
 
 
 def game_logistic_weights(train: DataFrame, test: DataFrame, c: float | None = None) -> DataFrame:
     """Weights of the row-scaled numeric logistic model refit on all games, at
     ``c`` or, by default, the best C of the numeric sweep."""
-    frame = row_scaled_frame(train, test)
+    frame = numeric_frame(train, test)
     if c is None:
         c = cv.best_param(cv.logistic_sweep(frame))
     model = cv.refit_logistic(frame.select("features", "label"), c)
@@ -226,7 +236,7 @@ def game_outcome_model_job(spark: SparkSession, train_source: str, test_source:
         "boosting_sweep": cv.boosted_trees_sweep(sentinel_frame(train, test), depth=3),
         "boosting_sweep_sampled": None,
         "logistic_sweep_all": cv.logistic_sweep(column_scaled_frame(train, test)),
-        "logistic_sweep_numeric": cv.logistic_sweep(row_scaled_frame(train, test)),
+        "logistic_sweep_numeric": cv.logistic_sweep(numeric_frame(train, test)),
         "logistic_sweep_lineups": cv.logistic_sweep(lineup_frame(train, test)),
     }
     games = G.distinct_games(train)
@@ -296,20 +306,14 @@ def game_outcome_model_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- odds models
 
 
-def first_win_odds_wide(lines: DataFrame, snapshot: int, houses: list) -> DataFrame:
+def first_win_odds_wide(
+    lines: DataFrame, snapshot: int, houses: list, include_increment: bool = False
+) -> tuple[DataFrame, list[str]]:
     """Per match with market-1 rows in ``snapshot``: each house's highest
-    opening and live odds (0 when absent), one column pair per house."""
+    opening and live odds, and live increment if asked for (0 when absent), with
+    the names of these columns."""
     rows = lines.where((F.col("ts_ref") == snapshot) & (F.col("rtv_ref") == 1))
-    wide = pivot_measures(
-        rows,
-        ["match_ref"],
-        "house_ref",
-        houses,
-        {
-            "start_value": F.max(F.when(F.col("is_it_starting") == 1, F.col("line_value"))),
-            "next_value": F.max(F.when(F.col("is_it_starting") == 0, F.col("line_value"))),
-        },
-    )
+    wide = pivot_measures(rows, ["match_ref"], "house_ref", houses, opening_and_live(include_increment))
     names = [c for c in wide.columns if c != "match_ref"]
     return wide.select("match_ref", *G.zero_filled(names)), names
 
@@ -328,17 +332,25 @@ def busiest_market1_snapshots(lines: DataFrame, n: int = 2) -> list[int]:
 
 
 def odds_win_model_job(
-    lines: DataFrame, results: DataFrame, train_snapshot: int, score_snapshot: int, out_dir: str
+    lines: DataFrame,
+    results: DataFrame,
+    train_snapshot: int,
+    score_snapshot: int,
+    out_dir: str,
+    include_increment: bool = False,
+    rescale: bool = False,
 ) -> DataFrame:
     """Train a first-team-win model on one snapshot's opening and live odds per
     house and score every match quoted (market 1) in another snapshot.
 
     The training snapshot's houses define the features and the scoring
-    snapshot reuses them; scaling reuses the training means and deviations.
+    snapshot reuses them; scaling reuses the training means and deviations, or
+    takes those of the scoring snapshot if ``rescale`` is set.
+    ``include_increment`` adds each house's highest live increment.
     C is chosen by mean 5-fold AUC over matches, then refit on all of them."""
     spark = lines.sparkSession
     houses = pivot_keys(lines.where((F.col("ts_ref") == train_snapshot) & (F.col("rtv_ref") == 1)), "house_ref")
-    wide, names = first_win_odds_wide(lines, train_snapshot, houses)
+    wide, names = first_win_odds_wide(lines, train_snapshot, houses, include_increment)
     labelled = wide.join(settled_results(results), "match_ref").withColumn(
         "label", (F.col("result") == 1).cast("double")
     )
@@ -349,7 +361,9 @@ def odds_win_model_job(
     sweep = cv.logistic_sweep(frame)
     best = cv.best_param(sweep)
     model = cv.refit_logistic(frame.select("features", "label"), best)
-    target, _ = first_win_odds_wide(lines, score_snapshot, houses)
+    target, _ = first_win_odds_wide(lines, score_snapshot, houses, include_increment)
+    if rescale:
+        stats = G.column_stats(target, names)
     target = _assemble(target.select("match_ref", *G.standardize_columns(names, stats)), names)
     scored = model.transform(target).select(
         "match_ref", vector_to_array(F.col("probability")).getItem(1).alias("p_first_win")
