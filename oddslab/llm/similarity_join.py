@@ -6,7 +6,9 @@ together if they share the smallest shingle under that coordinate's order.  Two
 sets agree there with a probability equal to their Jaccard similarity, so similar
 texts stay together and others part.  Small buckets are compared by brute force;
 so are buckets that hardly shrink when split, because nearly all of their texts
-are similar.  Those are cut into blocks, and each pair of blocks is a task.
+are similar.  Those are cut into blocks, and each pair of blocks is a task.  The
+more often its buckets were split, the likelier a text has lost a partner in a run,
+so texts from deeply split buckets go through further runs.
 
 Within a bucket short sketches first rule out texts without a likely partner.  The
 shingle sets of the others are then intersected exactly.  A pair that meets in
@@ -46,8 +48,8 @@ def _shingles(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarra
     return codes[first], np.bincount(row[first], minlength=len(texts))
 
 
-def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, digest`` of the shingle set and its smallest shingle in 64 orders.
+def _signatures(docs: DataFrame, size: int, orders: range = range(COORDINATES)) -> DataFrame:
+    """``doc_id, digest`` of the shingle set and its smallest shingle in each of ``orders``.
 
     Both are null for texts without a word and for rows without an id.
     """
@@ -65,34 +67,35 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                 starts = (np.cumsum(counts) - counts)[some]
                 sums = np.stack([np.add.reduceat(mix(codes, k), starts) for k in (1, 2)], 1)
                 short = (codes >> np.uint64(32)).astype(np.uint32)
-                least = np.empty((len(some), COORDINATES), np.uint32)
-                for k in range(COORDINATES):
+                least = np.empty((len(some), len(orders)), np.uint32)
+                for at_order, k in enumerate(orders):
                     salt = int(mix(np.array([k + 1], np.uint64))[0])
-                    least[:, k] = np.minimum.reduceat((short ^ np.uint32(salt >> 32)) * np.uint32(salt & 0xFFFFFFFF | 1), starts)
+                    least[:, at_order] = np.minimum.reduceat((short ^ np.uint32(salt >> 32)) * np.uint32(salt & 0xFFFFFFFF | 1), starts)
                 digests = pa.array([s.tobytes().hex() for s in sums])
-                values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * COORDINATES, pa.int32()), pa.array(least.view(np.int32).ravel()))
+                values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * len(orders), pa.int32()), pa.array(least.view(np.int32).ravel()))
                 place = pa.array(np.cumsum(counts > 0) - 1, mask=counts == 0)
                 yield pa.record_batch([ids, digests.take(place), values.take(place)], names=_SIGNED)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, digest string, least array<int>")
 
 
-def _buckets(sets: DataFrame, runs: int, bucket_size: int, folder: str) -> DataFrame:
-    """``doc_id, run, node, size`` of the buckets of at least two sets.
+def _buckets(sets: DataFrame, runs: range, levels: int, bucket_size: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, run, node, size`` of the buckets of at least two sets; ``doc_id, splits``.
 
     The root splits twice before buckets are counted, so that texts which share one
     passage don't all meet.  A node then splits until it has at most ``bucket_size``
-    sets, until a split leaves more than half of it together, or until the run has
-    used its share of the coordinates.
+    sets, until a split leaves more than half of it together, or until it comes from
+    ``levels`` splits.  The second table has a row for each set in a node that was
+    split more than twice, with the number of splits.  ``least`` has ``levels``
+    coordinates for each of ``runs``.
     """
     spark = sets.sparkSession
-    rows = sets.select("doc_id", "least", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    rows = sets.select("doc_id", "least", F.explode(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1))).alias("run"))
     rows = rows.select("*", F.col("run").cast("long").alias("node"), F.lit(None).cast("long").alias("parent_size"))
-    leaves = []
-    levels = COORDINATES // runs
+    leaves, deeper = [], []
 
     def path(level: int) -> Column:
-        return F.get("least", F.col("run") + level * runs)
+        return F.get("least", F.col("run") - runs.start + level * len(runs))
 
     for level in range(1, levels):
         taken = [path(0), path(1)] if level == 1 else [path(level)]
@@ -104,10 +107,42 @@ def _buckets(sets: DataFrame, runs: int, bucket_size: int, folder: str) -> DataF
         final = (F.col("size") <= bucket_size) | dense | F.lit(level == levels - 1)
         leaves.append(sized.where(final).drop("parent_size"))
         large = sized.where(~final)
+        deeper.append(large.select("doc_id", F.lit(level + 2).alias("splits")))
         if large.isEmpty():
             break
         rows = large.drop("parent_size").withColumnRenamed("size", "parent_size").join(sets.select("doc_id", "least"), "doc_id")
-    return reduce(DataFrame.unionByName, leaves)
+    return reduce(DataFrame.unionByName, leaves), reduce(DataFrame.unionByName, deeper)
+
+
+def runs_needed(threshold: float, recall: float, splits: int) -> int:
+    """Runs of so many splits after which a pair at the threshold has met with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**splits))
+
+
+def _repeated_buckets(docs: DataFrame, sets: DataFrame, words: int, threshold: float, recall: float, bucket_size: int, folder: str) -> tuple[DataFrame, int]:
+    """Buckets of as many runs as the splits of each text need, and the number of runs.
+
+    All texts take part in the runs that two splits need.  Those in nodes that were
+    split more often go on, with new coordinates, to the number their splits need.
+    """
+    runs = runs_needed(threshold, recall, 2)
+    levels = COORDINATES // runs
+    buckets, deeper = _buckets(sets, range(runs), levels, bucket_size, f"{folder}/splits=2")
+    most = runs_needed(threshold, recall, levels)
+    for splits in range(3, levels + 1):
+        again = deeper.where(F.col("splits") >= splits).select("doc_id").distinct()
+        if again.isEmpty():
+            break
+        if splits == 3:
+            orders = range(COORDINATES, COORDINATES + (most - runs) * levels)
+            signed = _signatures(docs, words, orders).where("digest is not null").drop("digest")
+            signed.join(again, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/signatures")
+            first, signed = runs, docs.sparkSession.read.parquet(f"{folder}/signatures")
+        more = range(runs, runs_needed(threshold, recall, splits))
+        own = F.slice("least", (runs - first) * levels + 1, len(more) * levels).alias("least")
+        found, split = _buckets(signed.join(again, "doc_id").select("doc_id", own), more, levels, bucket_size, f"{folder}/splits={splits}")
+        buckets, deeper, runs = buckets.unionByName(found), deeper.unionByName(split), more.stop
+    return buckets, runs
 
 
 def _by_task(rows: DataFrame, bucket_size: int) -> DataFrame:
@@ -262,12 +297,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     that chains of links connect, and is one of their ids.  Words are lower-cased
     and separated by white space.  A text without words, null included, has no links
     and is its own class.  ``recall`` is the share of the links at exactly the
-    threshold that is found when buckets are split twice; closer texts are found more
-    surely.  Columns other than ``doc_id`` and ``text`` are ignored.
+    threshold that meet in a bucket, however often buckets are split; closer texts are
+    found more surely.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar")
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
     _signatures(docs, words).write.parquet(f"{folder}/signatures")
     everything = spark.read.parquet(f"{folder}/signatures")
     signed = everything.where("digest is not null")
@@ -276,7 +310,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     heads = copies.where("doc_id = keep_id").select("doc_id", F.col("group_size").alias("weight")).distinct()
     sets = signed.drop("digest").join(heads, "doc_id").dropDuplicates(["doc_id"])
 
-    buckets = _buckets(sets, runs, bucket_size, f"{folder}/buckets")
+    buckets, runs = _repeated_buckets(docs, sets, words, threshold, recall, bucket_size, f"{folder}/buckets")
     slot = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("by_run", r), F.lit(0).cast("long")))
     own = buckets.groupBy("doc_id").agg(F.collect_list(F.struct("run", "node", "size")).alias("met"))
     own = own.withColumn("by_run", F.map_from_entries(F.transform("met", lambda m: F.struct(m["run"], m["node"])))).select("doc_id", slot.alias("leaves"), "met")

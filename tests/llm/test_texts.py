@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from oddslab.llm import exact_dedup, language, packing, personal_data, pieces, quality, repeats, similarity_join
+from oddslab.storage import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, spans int, size int"
 WORDS = "the of and river stone light under a window seven green carry paper north slow".split()
@@ -148,6 +149,28 @@ def test_similar_texts_match_brute_force(docs, rows):
     assert all(found[a]["class_id"] in c and len({found[b]["class_id"] for b in c}) == 1 for a, c in classes.items())
 
 
+def test_similar_texts_meet_in_deeply_split_buckets(spark):
+    draw = random.Random(11)  # made-up contracts: each takes 40 of 100 standard clauses, its near copy exchanges four
+    clauses = [" ".join(f"w{draw.getrandbits(40)}" for _ in range(4)) for _ in range(100)]
+    rows = []
+    for pair in range(600):
+        order = draw.sample(range(100), 100)
+        for side, chosen in enumerate((order[:40], order[4:44])):
+            rows.append((2 * pair + side, "\n".join(clauses[k] + " ." * 4 for k in sorted(chosen))))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = similarity_join._signatures(table, 5).cache()
+    buckets, _ = similarity_join._repeated_buckets(table, sets, 5, 0.8, 0.9999, 2, new_run_dir(spark, "buckets"))
+    met, early = {}, {}
+    for r in buckets.collect():
+        met.setdefault(r["doc_id"], set()).add(r["node"])
+        early.setdefault(r["doc_id"], set()).update([r["node"]] if r["run"] < 10 else [])
+
+    def parted(nodes: dict) -> list[int]:
+        return [k for k in range(0, len(rows), 2) if not nodes.get(k, set()) & nodes.get(k + 1, set())]
+
+    assert parted(early) and not parted(met), (parted(early), parted(met))
+
+
 def test_repeats_match_brute_force(docs, rows):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     counts = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
