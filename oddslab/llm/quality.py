@@ -6,6 +6,9 @@ from the corpus itself.  A text whose histograms are further than a limit, in
 Jensen-Shannon distance, from those of every language is not running text of any
 of them: symbol noise, word lists, shouting or boilerplate.  Short texts give
 unreliable histograms, so the verdict is left to the plain rules there.
+
+A text without any common word is hardly further from a language than a clean text
+of 50 words, so the share of common words is also compared with the language's own.
 """
 
 from __future__ import annotations
@@ -125,7 +128,7 @@ def repeated_window_words(words: list[bytes], size: int = 5) -> int:
 
 _SCORES = (
     ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
-    ["char_distance", "word_distance"],
+    ["char_distance", "word_distance", "common_share"],
 )
 
 
@@ -133,7 +136,8 @@ def quality_scores(docs: DataFrame, references: dict[str, tuple[np.ndarray, dict
     """Counts and distances of each text: one row for each row of ``docs``.
 
     Null texts have no words.  The distances are those to the nearest language, 1
-    where there is no reference or no word.
+    where there is no reference or no word.  ``common_share`` is the share of common
+    words over that of the language itself, for the language where it is largest.
     """
     features = [(chars, words, np.array(list(words.values()), float)) for chars, words in references.values()]
 
@@ -142,22 +146,23 @@ def quality_scores(docs: DataFrame, references: dict[str, tuple[np.ndarray, dict
         words = raw.split()
         solid = raw.translate(None, _SPACE + _CONTINUATION)
         lines = [line for line in raw.split(b"\n") if line.strip()]
-        nearest = (1.0, 1.0)
+        nearest, common_share = (1.0, 1.0), 0.0
         if words and features:
             chars, counts = char_histogram(raw), Counter(text.split())
             near = []
             for ref_chars, common, ref_words in features:
                 own = np.array([counts.get(w, 0) for w in common], float)
                 own[-1] = len(words) - own[:-1].sum()
+                common_share = max(common_share, float((1 - own[-1] / len(words)) / (1 - ref_words[-1] / ref_words.sum())))
                 near.append((float(js_distance(chars, ref_chars)), float(js_distance(own, ref_words))))
             nearest = min(near, key=lambda d: d[0] + d[1])
         n_symbols = len(raw) - len(raw.translate(None, _SYMBOLS))
-        return (len(words), len(solid), n_symbols, len(lines) - len(set(lines)), repeated_window_words(words), *nearest)
+        return (len(words), len(solid), n_symbols, len(lines) - len(set(lines)), repeated_window_words(words), *nearest, common_share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [score(t or "") for t in batch.column(1).to_pylist()]
-            columns = [pa.array(c) for c in zip(*rows)] if rows else [[]] * 7
+            columns = [pa.array(c) for c in zip(*rows)] if rows else [[]] * 8
             yield pa.record_batch([batch.column(0), *columns], names=["doc_id", *_SCORES[0], *_SCORES[1]])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -172,17 +177,19 @@ def judge_quality(
     judged_words: int = 50,
     max_char_distance: float = 0.3,
     max_word_distance: float = 0.45,
+    min_common_share: float = 0.25,
 ) -> DataFrame:
     """Scores with ``base_failed`` and ``kept``, one row for each row of ``docs``.
 
     ``base_failed`` marks texts under ``min_words`` words, or with more than
     ``max_repeated_percent`` of their words in repeated windows.  Others are kept
     unless they have at least ``judged_words`` words and one of their distances to
-    the nearest language is above its limit.
+    the nearest language is above its limit, or common words are less than
+    ``min_common_share`` times as frequent as in any language.
     """
     scored = quality_scores(docs, language_references(docs))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance)
+    near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance) & (F.col("common_share") >= min_common_share)
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (near | (F.col("n_words") < judged_words)))
 
 

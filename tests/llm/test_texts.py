@@ -130,6 +130,20 @@ def test_quality_counts_match_brute_force(docs, rows):
     assert quality.js_distance(np.array([1, 0]), np.array([0, 2])) == 1 and quality.js_distance(np.array([1, 3]), np.array([2, 6])) == 0
 
 
+def test_quality_drops_texts_without_common_words(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text", "lang")
+    references = quality.language_references(docs)
+    words = [w for r in docs.where("lang = 'en'").collect() for w in (r["text"] or "").split() if w.islower()]
+    rare = sorted(set(words).difference(*(common for _, common in references.values())))
+    draw = random.Random(4)  # made-up texts: random letters, word lists, and words as frequent as in the documents
+    noise = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))) for _ in range(500)) for _ in range(5)]
+    lists = [" ".join(draw.sample(rare, min(len(rare), 300))) for _ in range(5)]
+    clean = [" ".join(draw.choices(words, k=n)) for n in (60, 100, 500) for _ in range(10)]
+    rows = [(-1 - k, text, None) for k, text in enumerate(noise + lists + clean)]
+    found = _by_id(quality.judge_quality(docs.unionByName(spark.createDataFrame(rows, docs.schema))).where("doc_id < 0"))
+    assert [found[-1 - k]["kept"] for k in range(len(rows))] == [False] * 10 + [True] * 30
+
+
 def test_similar_texts_match_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
