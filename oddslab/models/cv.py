@@ -1,20 +1,16 @@
-"""Cross-validation on MLlib estimators.
-
-The evaluation frame holds ``features`` (vector), ``label`` and ``fold``; it
-is persisted once per sweep.  Each (parameter, fold) fit is a distributed
-MLlib job; fits are submitted from a small thread pool so that several run
-at once, as MLlib's own CrossValidator does.  Each fit scores its held-out
-fold and reduces the scores to its metric (exact AUC, R²) straight away, so
-a fitted model and its plan are released as soon as its fold is measured;
-the per-fold numbers are then averaged per parameter.
-
-Logistic regression minimises  sum of log-loss + ||w||^2 / (2C)  with an
-unpenalised intercept.  MLlib minimises  mean log-loss + regParam/2 ||w||^2,
-so each fit uses ``regParam = 1 / (C * n_train)`` with ``n_train`` the rows
-of its own training folds.  Boosted trees are fitted once per fold with the
-largest tree count; smaller counts are scored from the leading trees, which
-are exactly the trees a shorter boosting run would grow first.  Random forests
-are fitted once per fold and tree count.
+"""Cross-validation of logistic regression and tree models.
+
+The evaluation frame holds ``features`` (vector), ``label`` and ``fold``; it is persisted
+once per sweep.  Logistic regression minimises  sum of log-loss + ||w||^2 / (2C)  with an
+unpenalised intercept.  All penalties and folds are fitted in the same passes
+(``models.newton``), and the held-out scores of the whole sweep become one exact AUC job.
+Frames wider than that suits are fitted by MLlib one by one, from a small thread pool, as
+are trees.  MLlib minimises  mean log-loss + regParam/2 ||w||^2,  so such a fit uses
+``regParam = 1 / (C * n_train)``.
+
+Boosted trees are fitted once per fold with the largest tree count; smaller counts are
+scored from the leading trees, which are exactly the trees a shorter boosting run would
+grow first.  Random forests are fitted once per fold and tree count.
 """
 
 from __future__ import annotations
@@ -22,12 +18,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslab.models import newton
 from oddslab.operators.metrics import exact_auc, hard_label_rates, r2_score
 
 C_GRID = tuple(10.0**e for e in range(-5, 6))
@@ -99,6 +97,41 @@ def _held_out_auc(scores: DataFrame) -> float | None:
     return exact_auc(scores, "score", "label").first()["auc"]
 
 
+def _is_wide(frame: DataFrame) -> bool:
+    first = frame.first()
+    return first is not None and first["features"].size > newton.WIDEST
+
+
+def _fold_margins(frame: DataFrame, cs: Sequence[float], scaled: np.ndarray | bool) -> tuple[list[tuple], DataFrame]:
+    """(C, fold) of each model, and every row's margin under the models it was held out from."""
+    frame = frame.withColumnRenamed("fold", "part")
+    moments = newton.part_moments(frame)
+    folds = sorted(moments)
+    fits = newton.fit_logistic(frame, [[f for f in folds if f != own] for own in folds], cs, scaled, moments=moments)
+    held = [(folds[m.split], k, m.raw()) for k, m in enumerate(fits)]
+    return [(m.c, folds[m.split]) for m in fits], newton.held_out_margins(frame, held)
+
+
+def logistic_fold_scores(
+    frame: DataFrame, cs: Sequence[float] = C_GRID, scaled: np.ndarray | bool = False, parallelism: int | None = None
+) -> list[tuple[float, int, float | None]]:
+    """(C, fold, held-out AUC) over the grid.
+
+    ``scaled`` names the features (all, none or a mask) to standardize by the mean and
+    deviation of the rows that a model is fitted on."""
+    frame = cached_frame(frame)
+    try:
+        if _is_wide(frame):
+            if np.any(scaled):
+                raise ValueError(f"more than {newton.WIDEST} features can't be scaled within folds")
+            return _fold_fits(frame, cs, parallelism, _held_out_auc)
+        models, margins = _fold_margins(frame, cs, scaled)
+        aucs = {row["model"]: row["auc"] for row in exact_auc(margins, "margin", "label", by=["model"]).collect()}
+        return [(c, fold, aucs.get(k)) for k, (c, fold) in enumerate(models)]
+    finally:
+        frame.unpersist()
+
+
 def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
     """(param, mean over folds), sorted by param; NULL if a fold has no value."""
     groups: dict[float, list] = {}
@@ -112,11 +145,7 @@ def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
 
 def logistic_sweep(frame: DataFrame, cs: Sequence[float] = C_GRID, parallelism: int | None = None):
     """[(C, mean held-out AUC)] over the grid."""
-    frame = cached_frame(frame)
-    try:
-        return _mean_by_param(_fold_fits(frame, cs, parallelism, _held_out_auc))
-    finally:
-        frame.unpersist()
+    return _mean_by_param(logistic_fold_scores(frame, cs, parallelism=parallelism))
 
 
 def logistic_hard_label_cv(frame: DataFrame, c: float, parallelism: int | None = None) -> float:
@@ -128,15 +157,31 @@ def logistic_hard_label_cv(frame: DataFrame, c: float, parallelism: int | None =
 
     frame = cached_frame(frame)
     try:
-        return _mean_by_param(_fold_fits(frame, [c], parallelism, hard_auc))[0][1]
+        if _is_wide(frame):
+            return _mean_by_param(_fold_fits(frame, [c], parallelism, hard_auc))[0][1]
+        models, margins = _fold_margins(frame, [c], False)
+        calls = margins.withColumn("call", (F.col("margin") > 0).cast("int"))
+        rates = {row["model"]: row["hard_auc"] for row in hard_label_rates(calls, "call", "label", ["model"]).collect()}
+        return _mean_by_param([(c, fold, rates.get(k)) for k, (c, fold) in enumerate(models)])[0][1]
     finally:
         frame.unpersist()
 
 
-def refit_logistic(frame: DataFrame, c: float, max_iter: int = 1000, tol: float = 1e-10):
-    """Fit on all rows at penalty C, converging tightly (the optimum is unique)."""
-    n = frame.count()
-    return logistic(c, n, max_iter=max_iter, tol=tol).fit(frame)
+def refit_logistic(
+    frame: DataFrame, c: float, scaled: np.ndarray | bool = False, penalize_intercept: bool = False
+) -> newton.Logistic:
+    """The model of all rows at penalty C; with ``penalize_intercept`` the intercept counts in
+    the penalty like a weight.  The optimum is unique and met to rounding."""
+    if _is_wide(frame):
+        if np.any(scaled) or penalize_intercept:
+            raise ValueError(f"more than {newton.WIDEST} features can't be scaled or have a penalized intercept")
+        model = logistic(c, frame.count(), tol=1e-10).fit(frame)
+        return newton.Logistic(model.coefficients.toArray(), float(model.intercept))
+    frame = cached_frame(frame.withColumn("fold", F.lit(0)))
+    try:
+        return newton.fit_logistic(frame.withColumnRenamed("fold", "part"), [[0]], [c], scaled, penalize_intercept)[0].raw()
+    finally:
+        frame.unpersist()
 
 
 def best_param(results: Sequence[tuple[float, float]]) -> float:

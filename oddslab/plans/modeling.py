@@ -11,11 +11,12 @@ parameters, weights and scores under a fresh run folder.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslab.models import cv
+from oddslab.models.newton import Logistic
 from oddslab.operators import games as G
 from oddslab.operators.lines import settled_results
 from oddslab.operators.pivot import pivot_keys, pivot_measures
@@ -121,6 +122,10 @@ def lineup_frame(
 # --------------------------------------------------------------- sweep tables
 
 
+def _weight_rows(names: list[str], model: Logistic) -> list[tuple[str, float]]:
+    return [*zip(names, model.weights.tolist()), ("intercept", model.intercept)]
+
+
 def _c_table(spark: SparkSession, results, with_best: bool) -> DataFrame:
     best = cv.best_param(results)
     rows = [(c, a, c == best) if with_best else (c, a) for c, a in results]
@@ -177,9 +182,7 @@ def game_logistic_weights(train: DataFrame, test: DataFrame, c: float | None = N
         c = cv.best_param(cv.logistic_sweep(frame))
     model = cv.refit_logistic(frame.select("features", "label"), c)
     names = G.numeric_columns(G.feature_columns(train, test))
-    rows = [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
-    return train.sparkSession.createDataFrame(rows, "feature string, weight double")
+    return train.sparkSession.createDataFrame(_weight_rows(names, model), "feature string, weight double")
 
 
 def forest_regression_r2(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -204,9 +207,7 @@ def score_test_games(train: DataFrame, test: DataFrame, out_dir: str | None = No
     model = cv.refit_logistic(frame.select("features", "label"), best)
     numeric = G.numeric_columns(G.feature_columns(train, test))
     test_games = G.distinct_games(test).select(G.KEY, *numeric, *G.HERO_COLUMNS)
-    scored = model.transform(lineup_features(test_games, numeric, positions)).select(
-        G.KEY, vector_to_array(F.col("probability")).getItem(1).alias("p_radiant_win")
-    )
+    scored = lineup_features(test_games, numeric, positions).select(G.KEY, model.probability("features").alias("p_radiant_win"))
     if out_dir is None:
         return scored
     spark.createDataFrame([(best, dict(results)[best])], "c double, mean_auc double").write.mode(
@@ -365,13 +366,11 @@ def odds_win_model_job(
     if rescale:
         stats = G.column_stats(target, names)
     target = _assemble(target.select("match_ref", *G.standardize_columns(names, stats)), names)
-    scored = model.transform(target).select(
-        "match_ref", vector_to_array(F.col("probability")).getItem(1).alias("p_first_win")
-    )
+    scored = target.select("match_ref", model.probability("features").alias("p_first_win"))
     spark.createDataFrame([(best, dict(sweep)[best])], "c double, mean_auc double").write.mode("overwrite").parquet(
         f"{out_dir}/chosen_c"
     )
-    weights = [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())] + [("intercept", float(model.intercept))]
+    weights = _weight_rows(names, model)
     spark.createDataFrame(weights, "feature string, weight double").write.mode("overwrite").parquet(f"{out_dir}/weights")
     scored.write.mode("overwrite").parquet(f"{out_dir}/probabilities")
     return spark.read.parquet(f"{out_dir}/probabilities")
@@ -405,7 +404,7 @@ def outcome_model_job(lines: DataFrame, results: DataFrame, out_dir: str, seed:
     sweep = cv.logistic_sweep(frame)
     best = cv.best_param(sweep)
     model = cv.refit_logistic(frame.select("features", "label"), best)
-    weights = [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())] + [("intercept", float(model.intercept))]
+    weights = _weight_rows(names, model)
     spark.createDataFrame(weights, "feature string, weight double").write.mode("overwrite").parquet(f"{out_dir}/weights")
     table = _c_table(spark, sweep, True)
     table.write.mode("overwrite").parquet(f"{out_dir}/sweep")
