@@ -132,7 +132,7 @@ def logistic_fold_scores(
         frame.unpersist()
 
 
-def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
+def mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
     """(param, mean over folds), sorted by param; NULL if a fold has no value."""
     groups: dict[float, list] = {}
     for param, _, value in rows:
@@ -145,7 +145,7 @@ def _mean_by_param(rows: Sequence[tuple]) -> list[tuple[float, float | None]]:
 
 def logistic_sweep(frame: DataFrame, cs: Sequence[float] = C_GRID, parallelism: int | None = None):
     """[(C, mean held-out AUC)] over the grid."""
-    return _mean_by_param(logistic_fold_scores(frame, cs, parallelism=parallelism))
+    return mean_by_param(logistic_fold_scores(frame, cs, parallelism=parallelism))
 
 
 def logistic_hard_label_cv(frame: DataFrame, c: float, parallelism: int | None = None) -> float:
@@ -158,11 +158,11 @@ def logistic_hard_label_cv(frame: DataFrame, c: float, parallelism: int | None =
     frame = cached_frame(frame)
     try:
         if _is_wide(frame):
-            return _mean_by_param(_fold_fits(frame, [c], parallelism, hard_auc))[0][1]
+            return mean_by_param(_fold_fits(frame, [c], parallelism, hard_auc))[0][1]
         models, margins = _fold_margins(frame, [c], False)
         calls = margins.withColumn("call", (F.col("margin") > 0).cast("int"))
         rates = {row["model"]: row["hard_auc"] for row in hard_label_rates(calls, "call", "label", ["model"]).collect()}
-        return _mean_by_param([(c, fold, rates.get(k)) for k, (c, fold) in enumerate(models)])[0][1]
+        return mean_by_param([(c, fold, rates.get(k)) for k, (c, fold) in enumerate(models)])[0][1]
     finally:
         frame.unpersist()
 
@@ -238,7 +238,7 @@ def boosted_trees_sweep(
             return fit
 
         parts = _run([job(f) for f in folds], _parallelism(frame, parallelism))
-        return [(int(t), a) for t, a in _mean_by_param([row for part in parts for row in part])]
+        return [(int(t), a) for t, a in mean_by_param([row for part in parts for row in part])]
     finally:
         frame.unpersist()
 
@@ -265,6 +265,6 @@ def forest_regression_sweep(
             return fit
 
         rows = _run([job(t, f) for t in counts for f in folds], _parallelism(frame, parallelism))
-        return [(int(t), r2) for t, r2 in _mean_by_param(rows)]
+        return [(int(t), r2) for t, r2 in mean_by_param(rows)]
     finally:
         frame.unpersist()

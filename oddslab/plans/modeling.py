@@ -10,6 +10,9 @@ parameters, weights and scores under a fresh run folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -415,3 +418,51 @@ def outcome_model_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_model_job(
         read_odds_lines(spark, data_dir), read_match_results(spark, data_dir), new_run_dir(spark, "outcome_model_job")
     )
+
+
+# ------------------------------------------------------ how to prepare features
+
+PREPARATIONS = [(features, axis) for features in ("numeric", "lineups") for axis in ("row", "column")]
+
+
+def preparation_frame(train: DataFrame, test: DataFrame, features: str, axis: str) -> tuple[DataFrame, list[str], np.ndarray]:
+    """Training games prepared in one way, the names of the features, and which of them are
+    still to be standardized by the games that a model is fitted on."""
+    numeric = G.numeric_columns(G.feature_columns(train, test))
+    games = _with_folds(G.distinct_games(train).select(G.KEY, G.LABEL, *numeric, *G.HERO_COLUMNS))
+    filled = games.select(G.KEY, G.LABEL, "fold", *G.HERO_COLUMNS, *G.zero_filled(numeric))
+    if axis == "row":
+        filled = G.row_standardize(filled, numeric)
+    inputs, names = numeric, numeric
+    if features == "lineups":
+        positions = vocabulary_positions(train, test)
+        filled = filled.withColumn("_bag", array_to_vector(G.signed_bag_array(positions)))
+        inputs, names = [*numeric, "_bag"], [*numeric, *[f"hero_{h}" for h in sorted(positions, key=positions.get)]]
+    return _frame(filled, inputs), names, np.arange(len(names)) < (len(numeric) if axis == "column" else 0)
+
+
+def game_preparation_job(train: DataFrame, test: DataFrame, out_dir: str, cs: Sequence[float] = cv.C_GRID) -> DataFrame:
+    """Held-out AUC per C of four ways to prepare the features: scaled within each game or per
+    column, with or without line-ups; the best row is marked.
+
+    Column scaling is learned from the fitted folds alone.  Writes ``fold_scores`` and, from
+    a refit of the best row on all games, ``weights`` under ``out_dir``."""
+    spark = train.sparkSession
+    frames = {p: preparation_frame(train, test, *p) for p in PREPARATIONS}
+    folds = [(*p, *score) for p, (frame, _, scaled) in frames.items() for score in cv.logistic_fold_scores(frame, cs, scaled)]
+    spark.createDataFrame(folds, "features string, axis string, c double, fold int, auc double").write.parquet(f"{out_dir}/fold_scores")
+    means = {
+        (*p, c): auc for p in PREPARATIONS for c, auc in cv.mean_by_param([row[2:] for row in folds if row[:2] == p])
+    }
+    best = max(means, key=lambda row: (means[row] is not None, means[row]))
+    frame, names, scaled = frames[best[:2]]
+    weights = _weight_rows(names, cv.refit_logistic(frame.select("features", "label"), best[2], scaled))
+    spark.createDataFrame(weights, "feature string, weight double").write.parquet(f"{out_dir}/weights")
+    return spark.createDataFrame(
+        [(*row, auc, row == best) for row, auc in means.items()],
+        "features string, axis string, c double, mean_auc double, best boolean",
+    )
+
+
+def game_preparation_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_preparation_job(*_tables(spark, data_dir), out_dir=new_run_dir(spark, "game_preparation_job"))

@@ -54,10 +54,10 @@ def test_r2_equals_numpy(spark):
     assert math.isclose(got, want, rel_tol=1e-9)
 
 
-def test_mean_by_param_is_null_if_a_fold_is_missing():
+def testmean_by_param_is_null_if_a_fold_is_missing():
     rows = [(1.0, 0, 0.5), (1.0, 1, None), (1.0, 2, 0.7), (2.0, 0, None)]
-    assert cv._mean_by_param(rows) == [(1.0, None), (2.0, None)]
-    assert cv._mean_by_param([(1.0, 0, 0.5), (1.0, 1, 0.7)]) == [(1.0, 0.6)]
+    assert cv.mean_by_param(rows) == [(1.0, None), (2.0, None)]
+    assert cv.mean_by_param([(1.0, 0, 0.5), (1.0, 1, 0.7)]) == [(1.0, 0.6)]
 
 
 def _frame(spark, n=200, folds=5, seed=11):
