@@ -96,9 +96,15 @@ def exact_copies(docs: DataFrame, fan_in: int = 8, largest: bool = True) -> Data
 
 
 def drop_exact_copies(docs: DataFrame, fan_in: int = 8) -> DataFrame:
-    """``docs`` without the rows whose text another, larger ``doc_id`` also has."""
-    dropped = exact_copies(docs, fan_in).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each distinct text: that with the largest ``doc_id``.
+
+    A row delivered twice stays once.  If an id has several texts, each is judged for
+    itself.  A text whose rows all lack an id stays once too."""
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    once = docs.withColumn("_text_digest", digest).dropDuplicates(["doc_id", "_text_digest"])
+    dropped = exact_copies(docs, fan_in).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest"))
+    return once.join(dropped, same, "left_anti").select(*docs.columns)
 
 
 def exact_copies_at(spark: SparkSession, data_dir: str) -> DataFrame:

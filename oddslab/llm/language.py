@@ -10,20 +10,21 @@ the highest mean probability.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WIDTH = 32  # most letters of a word; longer runs of letters are cut into several
+_WORD = regex.compile(rf"\p{{L}}{{1,{_WIDTH}}}")
 _BITS = 16
-_WIDTH = 32  # letters of a word that give features; of longer words, the first and last half
 _REMEMBERED = 300_000
 
 
@@ -37,9 +38,8 @@ def _hashed(kind: int, *letters: np.ndarray) -> np.ndarray:
 
 def word_features(words: list[str]) -> np.ndarray:
     """Rows of feature numbers for lower-case words; 0 pads shorter words."""
-    short = [w if len(w) <= _WIDTH else w[: _WIDTH // 2] + w[-_WIDTH // 2 :] for w in words]
-    codes = np.array(short, f"U{_WIDTH}").view(np.uint32).reshape(len(words), _WIDTH)
-    size = np.array([len(w) for w in short])
+    codes = np.array(words, f"U{_WIDTH}").view(np.uint32).reshape(len(words), _WIDTH)
+    size = np.minimum([len(w) for w in words], _WIDTH)
     codes = np.pad(codes, ((0, 0), (1, 2)))[:, : int(size.max(initial=1)) + 3]
     row = np.arange(len(words))
     first, last = [codes[:, k] for k in (1, 2, 3)], [codes[row, np.maximum(size - k, 0)] for k in (0, 1, 2)]
@@ -82,11 +82,17 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, sizes: np.ndar
 
 @dataclass
 class LanguageModel:
-    """Feature weights and transitions between the languages in ``labels``."""
+    """Feature weights and transitions between the languages in ``labels``.
+
+    ``lexicon`` has the words that several training texts use.  A text of which less than
+    ``least_identified`` is recognised (see :func:`identified_shares`) is in none of the
+    languages; a model that could learn nothing rules out no text."""
 
     labels: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    lexicon: frozenset[str] = frozenset()
+    least_identified: float = 0.0
     _index: dict[str, int] = field(default_factory=dict, repr=False)
     _scores: list[np.ndarray] = field(default_factory=list, repr=False)
 
@@ -109,8 +115,8 @@ class LanguageModel:
     def probabilities(self, texts: list[list[str]]) -> np.ndarray:
         sizes = np.array([len(words) for words in texts])
         flat = [w for words in texts for w in words]
-        if not flat:
-            return np.zeros((0, len(self.labels)), np.float32)
+        if not flat or not self.labels:
+            return np.zeros((len(flat), len(self.labels)), np.float32)
         return forward_backward(self.word_scores(flat), self.transitions, sizes)
 
 
@@ -119,14 +125,18 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
 
     The texts are cut into stretches of 16 words.  Half of the training sequences
     are four stretches in a row, the other half four stretches of different texts,
-    which is where the transitions learn how switching looks.
+    which is where the transitions learn how switching looks.  The least share that
+    marks a text as identified is half of what all but one in twenty of the training
+    texts reach.
     """
     labels = sorted(set(languages))
     draw = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
+    used_by: Counter[int] = Counter()
     stretches, gold = [], []
     for text, language in zip(texts, languages):
         ids = [vocabulary.setdefault(w, len(vocabulary)) for w in _WORD.findall(text.lower())]
+        used_by.update(set(ids))
         for k in range(0, len(ids) - 15, 16):
             stretches.append(ids[k : k + 16])
             gold.append(labels.index(language))
@@ -154,7 +164,11 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4,
             pair = _expected_pairs(scores, transitions, found, len(batch)) - _pairs(truth, len(labels), len(batch))
             moved += (pair / len(batch)) ** 2
             transitions -= rate * pair / len(batch) / np.sqrt(moved)
-    return LanguageModel(labels, weights, transitions.astype(np.float32))
+    lexicon = frozenset(w for w, k in vocabulary.items() if used_by[k] > 1)
+    model = LanguageModel(labels, weights, transitions.astype(np.float32), lexicon)
+    some = draw.permutation(len(texts))[:500]
+    shares = identified_shares([_WORD.findall(texts[k].lower()) for k in some], model)
+    return LanguageModel(labels, weights, model.transitions, lexicon, float(np.quantile(shares, 0.05)) / 2)
 
 
 def _pairs(truth: np.ndarray, k: int, n: int) -> np.ndarray:
@@ -170,26 +184,32 @@ def _expected_pairs(scores: np.ndarray, transitions: np.ndarray, found: np.ndarr
     return (pair / pair.sum((2, 3), keepdims=True)).sum((0, 1))
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1000, characters: int = 3000) -> LanguageModel:
+def learn_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Fit a model on labelled documents (``doc_id, text, lang``).
 
-    The fit uses a bounded sample: ``per_language`` documents of each language,
-    chosen by a hash, and ``characters`` from the middle of each.
+    The fit uses the whole texts of a bounded sample: ``per_language`` documents of each
+    language, chosen by a hash.  Only ids are ranked, so no task gathers a language's texts.
     """
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - characters) / 2).cast("int"))
-    sample = (
-        docs.where("text is not null and lang is not null")
-        .select("doc_id", "lang", F.substring("text", middle, F.lit(characters)).alias("text"))
-        .withColumn("place", F.row_number().over(chosen))
-        .where(F.col("place") <= per_language)
-        .orderBy("lang", "place")
-        .select("text", "lang")
-        .toPandas()
-    )
+    labelled = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = ranked.where(F.col("place") <= per_language).select("doc_id", "lang")
+    sample = labelled.join(chosen, ["doc_id", "lang"], "left_semi").toPandas().sort_values(["lang", "doc_id"])
     return fit_language_model(sample["text"].tolist(), sample["lang"].tolist())
 
 
+def identified_shares(texts: list[list[str]], model: LanguageModel) -> np.ndarray:
+    """How much of each text the model recognises, from 0 to 1.
+
+    The mean, over a text's words, of the likeliest language's probability; a word that
+    training did not know counts 0.  Texts that switch between known languages lose
+    nothing.  Texts without words have 0."""
+    sizes = np.array([len(words) for words in texts], np.int64)
+    known = np.fromiter((w in model.lexicon for words in texts for w in words), bool, int(sizes.sum()))
+    best = model.probabilities(texts).max(1, initial=0) * known
+    return np.bincount(np.repeat(np.arange(len(texts)), sizes), best, len(texts)) / np.maximum(sizes, 1)
+
+
 def predict_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; ``und`` and 0 for one without a letter."""
     split = [_WORD.findall((t or "").lower()) for t in texts]
@@ -220,19 +240,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without the texts that have no letter or no recognisable language.
+def keep_identified(docs: DataFrame, model: LanguageModel, judged_words: int = 10) -> DataFrame:
+    """``docs`` without the texts that have no letter or are in none of the model's languages.
 
-    A text that mixes languages of the model scores low for each of them and is
-    kept, so ``least_score`` is only a little above chance for four languages.
-    """
+    Texts under ``judged_words`` words are too short to rule out and stay, as do texts that
+    mix known languages.  Without labels to learn from, all texts with letters stay.
+    Repeated rows are judged alike; nulls in other columns don't matter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for k in range(0, whole.num_rows, 2000):
                 batch = whole.slice(k, 2000)
-                _, scores = predict_languages(batch.column(at).to_pylist(), model)
-                yield batch.filter(pa.array(scores >= least_score))
+                texts = [_WORD.findall((t or "").lower()) for t in batch.column(at).to_pylist()]
+                size = np.array([len(words) for words in texts])
+                known = identified_shares(texts, model) >= model.least_identified
+                yield batch.filter(pa.array((size > 0) & (known | (size < judged_words))))
 
     at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)

@@ -148,12 +148,13 @@ def quality_scores(docs: DataFrame, references: dict[str, tuple[np.ndarray, dict
         lines = [line for line in raw.split(b"\n") if line.strip()]
         nearest, common_share = (1.0, 1.0), 0.0
         if words and features:
-            chars, counts = char_histogram(raw), Counter(text.split())
+            plain = text.split()
+            chars, counts, size = char_histogram(raw), Counter(plain), max(1, len(plain))
             near = []
             for ref_chars, common, ref_words in features:
                 own = np.array([counts.get(w, 0) for w in common], float)
-                own[-1] = len(words) - own[:-1].sum()
-                common_share = max(common_share, float((1 - own[-1] / len(words)) / (1 - ref_words[-1] / ref_words.sum())))
+                own[-1] = size - own[:-1].sum()
+                common_share = max(common_share, float((1 - own[-1] / size) / (1 - ref_words[-1] / ref_words.sum())))
                 near.append((float(js_distance(chars, ref_chars)), float(js_distance(own, ref_words))))
             nearest = min(near, key=lambda d: d[0] + d[1])
         n_symbols = len(raw) - len(raw.translate(None, _SYMBOLS))
@@ -185,11 +186,14 @@ def judge_quality(
     ``max_repeated_percent`` of their words in repeated windows.  Others are kept
     unless they have at least ``judged_words`` words and one of their distances to
     the nearest language is above its limit, or common words are less than
-    ``min_common_share`` times as frequent as in any language.
+    ``min_common_share`` times as frequent as in any language.  Where no document has a
+    language, there is nothing to compare with, and only the base rules count.
     """
-    scored = quality_scores(docs, language_references(docs))
+    references = language_references(docs)
+    scored = quality_scores(docs, references)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     near = (F.col("char_distance") <= max_char_distance) & (F.col("word_distance") <= max_word_distance) & (F.col("common_share") >= min_common_share)
+    near = near if references else F.lit(True)
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (near | (F.col("n_words") < judged_words)))
 
 
