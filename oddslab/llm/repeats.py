@@ -26,6 +26,7 @@ from oddslab.llm.rolling import range_hashes
 from oddslab.storage import new_run_dir
 
 _GRAM = 32  # bytes of an anchor
+_COMPARED = 1 << 17  # neighbours in the index that are compared at once
 _END = 0xFF  # ends a piece of text; no byte of UTF-8
 
 
@@ -70,21 +71,22 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for k in range(8):
         keys = keys << np.uint64(8) | padded[k : k + n]
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    rank = np.zeros(n + 1, np.int64)
+    order = np.argsort(keys, kind="stable").astype(np.int32)
+    keys = keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    del keys, padded
+    rank = np.zeros(n + 1, np.int32)
     reach = 8
-    slots = np.arange(n)
+    slots = np.arange(n, dtype=np.int32)
     while True:
-        first = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        first = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots), dtype=np.int32), 0))]
         rank[order[slots]] = first + 1
         shared = ~new | np.append(~new[1:], False)
         slots = slots[shared]
         if reach >= depth or not len(slots):
             return order
         members = order[slots]
-        keys = rank[members] << 32 | rank[np.minimum(members + reach, n)]
+        keys = rank[members].astype(np.int64) << 32 | rank[np.minimum(members + reach, n)]
         by_key = np.argsort(keys, kind="stable")
         order[slots] = members[by_key]
         keys = keys[by_key]
@@ -119,9 +121,13 @@ def repeated_stretches(pieces: list[bytes], length: int) -> list[tuple[int, int,
     order = suffix_order(data, longest)
     before = data[order - 1]
     run_start = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == _END)) + 1
-    upper, lower = order[run_start - 1], order[run_start]
-    match = common_prefixes(data, upper, lower, longest)
-    sampled, match = np.concatenate([upper, lower]), np.concatenate([match, match])
+    found = []
+    for k in range(0, len(run_start), _COMPARED):
+        upper, lower = order[run_start[k : k + _COMPARED] - 1], order[run_start[k : k + _COMPARED]]
+        match = common_prefixes(data, upper, lower, longest)
+        long = match >= length
+        found += [(upper[long], match[long]), (lower[long], match[long])]
+    sampled, match = (np.concatenate(c).astype(np.int64) for c in zip(*found)) if found else np.zeros((2, 0), np.int64)
     piece = np.searchsorted(ends, sampled)
     piece_start = ends[piece] - [len(pieces[k]) for k in piece] if len(piece) else piece
     stop = np.minimum(sampled + match, ends[piece])
@@ -147,7 +153,7 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, around long, doc_id long, at int")
 
 
-def _slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Parts of about ``most`` bytes of text each, with the size of each text."""
     for batch in batches:
         sizes = np.array([len(t) for t in batch.column(1).to_pylist()], np.int64)

@@ -12,6 +12,7 @@ import numpy as np
 
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_BITS = 12
 
 
 def mix(codes: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -22,19 +23,28 @@ def mix(codes: np.ndarray, salt: int = 0) -> np.ndarray:
     return codes ^ codes >> np.uint64(29)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
+@lru_cache(maxsize=8)
+def _table(base: int, size: int) -> np.ndarray:
     table = np.full(size, base, np.uint64)
     table[0] = 1
     return np.multiply.accumulate(table)
 
 
+def _tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two small tables: the power ``e`` of ``base`` modulo 2^64 is the product of entry
+    ``e >> _BITS`` of the first and of the lowest ``_BITS`` bits of ``e`` of the second."""
+    high = _table(pow(base, 1 << _BITS, 1 << 64), 1 << max(8, (size >> _BITS).bit_length()))
+    return high, _table(base, 1 << _BITS)
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``data[start:end]`` for each pair, for an array of bytes."""
-    size = 1 << max(16, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    high, low = _tables(_BASE, len(data))
+    powers = (high[: (len(data) >> _BITS) + 1, None] * low).ravel()[: len(data)]
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
+    high, low = _tables(_INVERSE, len(data))
+    return mix((sums[ends] - sums[starts]) * high[starts >> _BITS] * low[starts & (1 << _BITS) - 1])
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
