@@ -1,5 +1,5 @@
 """Shared pieces of the streaming jobs: the fixed-schema source and a
-versioned upsert table fed by ``foreachBatch``.
+tables that ``foreachBatch`` feeds with the changed rows of each micro-batch.
 
 Streaming state (deduplication keys, aggregates) lives in the state store
 under each query's checkpoint.  Where the session has not chosen a state
@@ -9,7 +9,7 @@ to local disk and is snapshotted to the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,59 +49,27 @@ def run_until_caught_up(writer) -> None:
         raise query.exception()
 
 
-class VersionedTable:
-    """A table rewritten once per micro-batch, addressed by batch id.
-
-    Version ``b`` is computed from the newest committed version before ``b``
-    and written to its own folder with overwrite; the commit log records
-    ``b`` afterwards.  A replayed batch (after a failure) therefore recomputes
-    the same version, and readers only ever see committed versions."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/commits")
-        except AnalysisException as exc:
-            # Only a missing path means that nothing is committed yet.
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def latest_batch(self, before: int | None = None) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        value = commits.agg(F.max("batch")).first()[0]
-        return None if value is None else int(value)
-
-    def version(self, batch: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/versions/batch={batch:010d}")
-
-    def read(self) -> DataFrame | None:
-        last = self.latest_batch()
-        return None if last is None else self.version(last)
-
-    def apply(self, batch_df: DataFrame, batch_id: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        prev_id = self.latest_batch(before=batch_id)
-        prev = None if prev_id is None else self.version(prev_id)
-        merged = merge(prev, batch_df)
-        merged.write.mode("overwrite").parquet(f"{self.path}/versions/batch={batch_id:010d}")
-        self.spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(
-            f"{self.path}/commits"
-        )
-
-
-def replace_by_key(key: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge for update-mode aggregates: incoming rows carry the new totals."""
-
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if prev is None:
-            return batch
-        return prev.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
-
-    return merge
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the rows that a micro-batch added or changed, in a folder of its own.
+
+    A batch that is repeated after a failure writes the same folder again."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of :func:`write_changes` with their ``batch``; None before the first one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        # Only a missing path means that nothing was written yet.
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def newest_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each key: the current state of an update-mode
+    aggregate, whose rows carry the new totals."""
+    others = [c for c in changes.columns if c not in (*key, "batch")]
+    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*others), "batch").alias("_newest"))
+    return newest.select(*key, "_newest.*")

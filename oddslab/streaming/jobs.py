@@ -14,12 +14,13 @@ from oddslab.plans.loaders import CURRENT_COLUMNS, ODDS_COLUMNS, latest_per_key
 from oddslab.sources.tables import ODDS_LINES_SCHEMA
 from oddslab.storage import new_run_dir
 from oddslab.streaming.common import (
-    VersionedTable,
+    newest_rows,
+    read_changes,
     read_odds_stream,
-    replace_by_key,
     run_until_caught_up,
     stream_path,
     use_rocksdb_state,
+    write_changes,
 )
 
 # ------------------------------------------------------------------ ingest
@@ -59,27 +60,23 @@ def stream_odds_ingest_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_quotes(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Latest priced live quote per (match, house, market), by (snapshot,
-    check time, line id), kept as streaming aggregate state and upserted
-    into a versioned table each micro-batch; a late row never replaces a
-    later one because the aggregate is a maximum over that order."""
+    check time, line id), kept as streaming aggregate state.  Each micro-batch
+    writes the keys that changed, and reading takes the latest row per key; a late
+    row never replaces a later one because both are a maximum over that order."""
     use_rocksdb_state(spark)
     stream = read_odds_stream(spark, source, files_per_batch)
     live = stream.where((F.col("is_it_starting") == 0) & (F.col("line_value") > 1.0)).select(*CURRENT_COLUMNS)
-    table = VersionedTable(spark, f"{out_dir}/current_quotes")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, batch_id, lambda prev, b: b if prev is None else latest_per_key(prev.unionByName(b)))
-
+    path = f"{out_dir}/current_quotes"
     run_until_caught_up(
         latest_per_key(live)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, path))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/current_quotes")
     )
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], latest_per_key(spark.read.schema(ODDS_LINES_SCHEMA).parquet(source).select(*CURRENT_COLUMNS)).schema)
-    return current.select(*CURRENT_COLUMNS)
+    changes = read_changes(spark, path)
+    if changes is None:
+        changes = spark.read.schema(ODDS_LINES_SCHEMA).parquet(source).limit(0)
+    return latest_per_key(changes.select(*CURRENT_COLUMNS)).select(*CURRENT_COLUMNS)
 
 
 def stream_current_quotes_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +95,28 @@ FROM odds_lines GROUP BY 1, 2
 """
 
 
+def _run_aggregates(spark: SparkSession, aggregates: dict[str, DataFrame], key: list[str], out_dir: str) -> list[DataFrame]:
+    """Bring each streaming aggregate up to date under ``out_dir`` and return its rows."""
+    tables = []
+    for name, rows in aggregates.items():
+        path = f"{out_dir}/{name}"
+        run_until_caught_up(
+            rows.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id, path=path: write_changes(batch, batch_id, path))
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+        )
+        tables.append(newest_rows(read_changes(spark, path), key))
+    return tables
+
+
 def stream_hourly_quote_counts(
     spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Quotes, opening quotes and quoted matches per house and clock hour of
     check time.  No watermark: a late row, however late, still counts in its
     hour.  Quote counts deduplicate line ids; match counts deduplicate
-    (house, hour, match); both are update-mode aggregates upserted by key."""
+    (house, hour, match); both are update-mode aggregates of which each
+    micro-batch writes the changed rows."""
     use_rocksdb_state(spark)
     stream = read_odds_stream(spark, source, files_per_batch).withColumn(
         "window_start",
@@ -125,20 +137,7 @@ def stream_hourly_quote_counts(
         .groupBy(*HOURLY_KEY)
         .agg(F.count(F.lit(1)).alias("matches"))
     )
-    tables = {}
-    for name, agg in (("quotes", quotes), ("matches", matches)):
-        table = VersionedTable(spark, f"{out_dir}/{name}")
-        tables[name] = table
-
-        def upsert(batch: DataFrame, batch_id: int, table=table) -> None:
-            table.apply(batch, batch_id, replace_by_key(HOURLY_KEY))
-
-        run_until_caught_up(
-            agg.writeStream.outputMode("update")
-            .foreachBatch(upsert)
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-        )
-    q, m = tables["quotes"].read(), tables["matches"].read()
+    q, m = _run_aggregates(spark, {"quotes": quotes, "matches": matches}, HOURLY_KEY, out_dir)
     return q.join(m, HOURLY_KEY).select("house_ref", "window_start", "quotes", "matches", "opening")
 
 
@@ -168,17 +167,16 @@ def stream_late_quotes(
     too late, the rows above its ids are judged again, and the newer verdict
     counts.  A replayed batch recomputes exactly the same output."""
     stream = read_odds_stream(spark, source, files_per_batch)
-    progress = VersionedTable(spark, f"{out_dir}/progress")
-    late_path, seen_path = f"{out_dir}/late_quotes", f"{out_dir}/seen"
+    late_path, seen_path, progress_path = (f"{out_dir}/{n}" for n in ("late_quotes", "seen", "progress"))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         new = batch.select(*LATE_COLUMNS[:5]).dropDuplicates(["line_id"])
-        earlier = None
-        if progress.latest_batch(before=batch_id) is not None:
-            earlier = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).drop("batch")
+        earlier = read_changes(spark, seen_path)
+        if earlier is not None:
+            earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
             new = new.join(earlier.select("line_id"), "line_id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id:010d}")
-        rows = spark.read.parquet(f"{seen_path}/batch={batch_id:010d}")
+        write_changes(new, batch_id, seen_path)
+        rows = spark.read.parquet(f"{seen_path}/batch={batch_id}")
         first_id = rows.agg(F.min("line_id")).first()[0]
         carried = None
         if earlier is not None and first_id is not None:
@@ -191,14 +189,13 @@ def stream_late_quotes(
             *LATE_COLUMNS[:-1],
             F.timestamp_diff("SECOND", F.col("snapshot_time"), F.col("seen_max")).cast("long").alias("delay_seconds"),
         )
-        late.write.mode("overwrite").parquet(f"{late_path}/batch={batch_id:010d}")
-        state = spark.createDataFrame([(batch_id, first_id)], "batch int, first_id long")
-        progress.apply(state, batch_id, lambda prev, b: b if prev is None else prev.unionByName(b))
+        write_changes(late, batch_id, late_path)
+        write_changes(spark.createDataFrame([(first_id,)], "first_id long"), batch_id, progress_path)
 
     run_until_caught_up(
         stream.writeStream.foreachBatch(route).option("checkpointLocation", f"{out_dir}/_checkpoints/late_quotes")
     )
-    batches = progress.read()
+    batches = read_changes(spark, progress_path)
     if batches is None:
         return spark.createDataFrame([], "line_id long, match_ref long, house_ref int, ts_ref long, "
                                      "snapshot_time timestamp_ntz, seen_max timestamp_ntz, delay_seconds long")
@@ -227,7 +224,8 @@ FROM odds_lines GROUP BY match_ref
 def stream_match_activity(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running activity per match: distinct quotes, houses and markets, first
     and last check time and latest snapshot.  Each distinct count is its own
-    deduplicate-then-count aggregate; all are upserted by match."""
+    deduplicate-then-count aggregate, of which each micro-batch writes the
+    changed matches."""
     use_rocksdb_state(spark)
     stream = read_odds_stream(spark, source, files_per_batch)
     aggs = {
@@ -248,20 +246,7 @@ def stream_match_activity(spark: SparkSession, source: str, out_dir: str, files_
         .groupBy("match_ref")
         .agg(F.count(F.lit(1)).alias("markets")),
     }
-    tables = {}
-    for name, agg in aggs.items():
-        table = VersionedTable(spark, f"{out_dir}/{name}")
-        tables[name] = table
-
-        def upsert(batch: DataFrame, batch_id: int, table=table) -> None:
-            table.apply(batch, batch_id, replace_by_key(["match_ref"]))
-
-        run_until_caught_up(
-            agg.writeStream.outputMode("update")
-            .foreachBatch(upsert)
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-        )
-    q, h, m = (tables[n].read() for n in ("quotes", "houses", "markets"))
+    q, h, m = _run_aggregates(spark, aggs, ["match_ref"], out_dir)
     return q.join(h, "match_ref").join(m, "match_ref").select(
         "match_ref", "quotes", "houses", "markets", "first_check", "last_check", "last_ts_ref"
     )
