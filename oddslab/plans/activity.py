@@ -344,14 +344,17 @@ def approx_prob_quantiles_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_prob_quantiles(read_odds_lines(spark, data_dir))
 
 
-def approx_top_matches(lines: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most-quoted matches with their quote counts, ranked 1..n.
-
-    One scan: distinct quotes are counted per match by a two-level aggregate
-    and the top ``n`` are kept by a per-partition top-n, so only ``n`` rows
-    are ranked together.  The counts are exact, which is within any
-    tolerance an approximate heavy-hitter report allows."""
-    counts = lines.groupBy("match_ref").agg(F.countDistinct("line_id").alias("est_quotes"))
+def approx_top_matches(lines: DataFrame, n: int = 20, sample: int = 4_000_000) -> DataFrame:
+    """The ``n`` most-quoted matches with their estimated quote counts, ranked 1..n.
+
+    Only quotes whose line id has a small hash are counted, about ``sample`` of them
+    however long the log is; copies share the id and so the hash.  For a match with
+    a third of all quotes the standard error is 0.0003 of the log's length at the
+    default size, for others less.  A log of up to ``sample`` rows is counted exactly."""
+    kept = min(1.0, sample / max(1, lines.count()))
+    steps = 1 << 40
+    chosen = lines.where(F.pmod(F.xxhash64("line_id"), F.lit(steps)) < int(kept * steps))
+    counts = chosen.groupBy("match_ref").agg(F.round(F.countDistinct("line_id") / kept).cast("long").alias("est_quotes"))
     top = counts.orderBy(F.desc("est_quotes"), "match_ref").limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("est_quotes"), "match_ref")).cast("int").alias("rank"),

@@ -83,3 +83,14 @@ def test_top_matches_are_the_busiest(spark, sf_mid):
     exact = activity.quote_counts(lines).limit(20).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert [(r.match_ref, r.est_quotes) for r in top] == [(r.match_ref, r.quotes) for r in exact]
+
+
+def test_top_matches_from_a_sample_are_close(spark, sf_mid):
+    lines = read_odds_lines(spark, sf_mid)
+    exact = {r.match_ref: r.quotes for r in activity.quote_counts(lines).collect()}
+    total, sample = sum(exact.values()), 20_000
+    top = activity.approx_top_matches(lines.union(lines), sample=sample).collect()
+    # Copies double the rows, so half of the sample is left; five standard errors.
+    assert len(top) == 20
+    assert all(abs(r.est_quotes - exact[r.match_ref]) <= 5 * total * (exact[r.match_ref] / total / (sample / 2)) ** 0.5 for r in top)
+    assert max(exact, key=exact.get) == [r.match_ref for r in top if r["rank"] == 1][0]
