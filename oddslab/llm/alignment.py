@@ -14,13 +14,16 @@ measures go back to all their ids.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,6 +38,9 @@ _ALIGNED = (
 )
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _CHARACTERS_TOGETHER = 500_000
+# How byte-level vocabularies of this kind cut a text into words before merging.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_BLANK = re.compile(r"\s{1000}")
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:
@@ -42,15 +48,36 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
+class _ByteTokens:
+    """Encodes texts by a byte-level vocabulary file of the ``tokenizers`` library.
+
+    Its merges are ordinary byte-pair ranks, so another library's faster encoder gives
+    the same ids.  Very long runs of white space, which that encoder's pattern can't
+    take, go through the file's own."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self._exact = Tokenizer.from_file(path)
+        self._exact.encode_special_tokens = True
+        letters, special = _byte_letters(), {t["id"] for t in spec["added_tokens"]}
+        self.bytes = [bytes(letters[c] for c in self._exact.id_to_token(i)) for i in range(self._exact.get_vocab_size())]
+        ranks = {token: i for i, token in enumerate(self.bytes) if i not in special}
+        self._fast = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if _LONG_BLANK.search(text):
+            return self._exact.encode(text, add_special_tokens=False).ids
+        return self._fast.encode_ordinary(text)
+
+
 class Aligner:
     """Encodes texts by both vocabularies and aligns the tokens by their bytes."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self._a = Tokenizer.from_file(byte_vocabulary)
-        self._a.encode_special_tokens = True
+        self._a = _ByteTokens(byte_vocabulary)
         self._b = SentencePieceProcessor(model_file=piece_model)
-        letters = _byte_letters()
-        self._bytes_a = [bytes(letters[c] for c in self._a.id_to_token(i)) for i in range(self._a.get_vocab_size())]
+        self._bytes_a = self._a.bytes
         self._bytes_b = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
         self._length_a = np.array([len(t) for t in self._bytes_a])
         self._length_b = np.array([len(t) for t in self._bytes_b])
@@ -69,7 +96,7 @@ class Aligner:
 
         A text has no tokens if one of the vocabularies does not give its bytes back."""
         spaced = [" " + t for t in texts]
-        ids_a = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
+        ids_a = list(map(self._a.encode, spaced))
         ids_b = self._b.encode(texts, num_threads=1)
         for k, text in enumerate(spaced):
             raw = text.encode()

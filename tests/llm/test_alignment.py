@@ -20,7 +20,7 @@ def _texts() -> list[str | None]:
     """Made-up texts with copies, odd characters and strings of special tokens."""
     draw = random.Random(11)
     texts = [" ".join(draw.choices(WORDS, k=draw.randint(1, 60))) for _ in range(40)]
-    odd = [None, "", " ", "  \n ", "▁ marked", "a <|endoftext|> b", "<s> x </s> <0x41>", "é" * 3000, "ab " * 20000, "\u0000 nul"]
+    odd = [None, "", " ", "  \n ", "▁ marked", "a <|endoftext|> b", "<s> x </s> <0x41>", "é" * 3000, "ab " * 20000, "x" + " " * 300_000 + "y", "\u0000 nul"]
     return texts + texts[:5] * 8 + odd
 
 
