@@ -249,8 +249,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, surroundings_in_task: int
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeats")
-    _anchor_rows(docs, length).write.parquet(f"{folder}/anchors")
-    anchors = spark.read.parquet(f"{folder}/anchors")
+    # Finding the anchors twice costs less than storing them all: most occur once.
+    anchors = _anchor_rows(docs, length)
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     anchors.join(repeated, "anchor", "left_semi").write.parquet(f"{folder}/repeated")
     anchors = spark.read.parquet(f"{folder}/repeated")
