@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -102,6 +103,28 @@ def _is_wide(frame: DataFrame) -> bool:
     return first is not None and first["features"].size > newton.WIDEST
 
 
+def subset_fold_scores(
+    frame: DataFrame, subsets: Sequence[np.ndarray], c: float, scaled: np.ndarray | bool = False
+) -> list[tuple[int, int, float | None]]:
+    """(subset number, fold, held-out AUC) of models that use only the features in a mask.
+
+    All subsets and folds are fitted in the same passes; ``scaled`` is as in
+    :func:`logistic_fold_scores`."""
+    frame = cached_frame(frame)
+    try:
+        rows = frame.withColumnRenamed("fold", "part")
+        moments = newton.part_moments(rows)
+        folds = sorted(moments)
+        models = [(k, own) for k in range(len(subsets)) for own in folds]
+        splits = [[f for f in folds if f != own] for _, own in models]
+        fits = newton.fit_logistic(rows, splits, [c], scaled, moments=moments, features=[subsets[k] for k, _ in models])
+        margins = newton.held_out_margins(rows, [(models[m.split][1], m.split, m.raw()) for m in fits])
+        aucs = {row["model"]: row["auc"] for row in exact_auc(margins, "margin", "label", by=["model"]).collect()}
+        return [(*model, aucs.get(k)) for k, model in enumerate(models)]
+    finally:
+        frame.unpersist()
+
+
 def _fold_margins(frame: DataFrame, cs: Sequence[float], scaled: np.ndarray | bool) -> tuple[list[tuple], DataFrame]:
     """(C, fold) of each model, and every row's margin under the models it was held out from."""
     frame = frame.withColumnRenamed("fold", "part")
@@ -217,6 +240,8 @@ def boosted_trees_sweep(
     frame = cached_frame(frame)
     try:
         folds = sorted(fold_sizes(frame))
+        if not folds:
+            return []
 
         def job(f: int):
             def fit():
@@ -231,14 +256,13 @@ def boosted_trees_sweep(
                 )
                 model = gbt.fit(frame.where(F.col("fold") != f))
                 held = frame.where(F.col("fold") == f)
-                scores = _truncated_scores(model, held, counts, model.treeWeights, mean=False)
-                per_count = exact_auc(scores, "score", "label", by=["trees"]).collect()
-                return [(float(r["trees"]), f, r["auc"]) for r in per_count]
+                return _truncated_scores(model, held, counts, model.treeWeights, mean=False).withColumn("fold", F.lit(f))
 
             return fit
 
-        parts = _run([job(f) for f in folds], _parallelism(frame, parallelism))
-        return [(int(t), a) for t, a in mean_by_param([row for part in parts for row in part])]
+        scores = reduce(DataFrame.unionByName, _run([job(f) for f in folds], _parallelism(frame, parallelism)))
+        aucs = exact_auc(scores, "score", "label", by=["trees", "fold"]).collect()
+        return [(int(t), a) for t, a in mean_by_param([(r["trees"], r["fold"], r["auc"]) for r in aucs])]
     finally:
         frame.unpersist()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from oddslab.functions.odds import FLOAT32_LOWEST
 from oddslab.operators.ordered import global_rank
+from oddslab.operators.sparse import with_sparse_features
 
 KEY = "match_id"
 LABEL = "radiant_win"
@@ -135,23 +136,9 @@ def signed_bag_long(games: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return signed.join(vocabulary, "hero_id").select(KEY, "hero_id", "position", "value")
 
 
-def signed_bag_array(positions: dict[int, int]) -> Column:
-    """Dense signed hero bag as ``array<double>`` of the vocabulary's size.
-
-    ``positions`` maps hero id to position (the vocabulary, collected: its
-    size is the width of the feature vector)."""
-    size = len(positions)
-    lookup = F.create_map(*[x for h, p in sorted(positions.items()) for x in (F.lit(h), F.lit(p))])
-    slot_pos = {slot: F.element_at(lookup, F.col(slot)) for slot in SLOT_ORDER}
-
-    def value_at(i: Column) -> Column:
-        expr = F.lit(0.0)
-        for slot in SLOT_ORDER:
-            sign = 1.0 if slot.startswith("r") else -1.0
-            expr = F.when(slot_pos[slot] == i, F.lit(sign)).otherwise(expr)
-        return expr
-
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), value_at)
+def with_signed_bag(games: DataFrame, vocabulary: DataFrame, out: str = "bag") -> DataFrame:
+    """Add each game's signed hero bag as a sparse vector over the vocabulary's positions."""
+    return with_sparse_features(games, signed_bag_long(games, vocabulary), KEY, vocabulary.count(), out)
 
 
 def hash_order(seed: int, key: str = KEY) -> Column:

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,29 +95,19 @@ def numeric_frame(train: DataFrame, test: DataFrame, axis: str = "row") -> DataF
     return _frame(_with_folds(scaled_numeric(games, numeric, axis)), numeric)
 
 
-def vocabulary_positions(train: DataFrame, test: DataFrame, limit: int = 100_000) -> dict[int, int]:
-    """The hero vocabulary as a dict; its size is the width of the bag, so it is
-    collected once, with a guard against an unbounded id space."""
-    rows = G.hero_vocabulary(train, test).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct heroes; the signed bag would be too wide")
-    return {r.hero_id: r.position for r in rows}
-
-
-def lineup_features(games: DataFrame, numeric: list[str], positions: dict[int, int], axis: str = "row") -> DataFrame:
+def lineup_features(games: DataFrame, numeric: list[str], vocabulary: DataFrame, axis: str = "row") -> DataFrame:
     """Scaled numeric features plus the signed hero bag as one vector."""
-    scaled = scaled_numeric(games, numeric, axis)
-    with_bag = scaled.withColumn("_bag", array_to_vector(G.signed_bag_array(positions)))
+    with_bag = G.with_signed_bag(scaled_numeric(games, numeric, axis), vocabulary, "_bag")
     return _assemble(with_bag, [*numeric, "_bag"])
 
 
 def lineup_frame(
-    train: DataFrame, test: DataFrame, positions: dict[int, int] | None = None, axis: str = "row"
+    train: DataFrame, test: DataFrame, vocabulary: DataFrame | None = None, axis: str = "row"
 ) -> DataFrame:
     numeric = G.numeric_columns(G.feature_columns(train, test))
-    positions = vocabulary_positions(train, test) if positions is None else positions
+    vocabulary = G.hero_vocabulary(train, test) if vocabulary is None else vocabulary
     games = G.distinct_games(train).select(G.KEY, G.LABEL, *numeric, *G.HERO_COLUMNS)
-    assembled = lineup_features(_with_folds(games), numeric, positions, axis)
+    assembled = lineup_features(_with_folds(games), numeric, vocabulary, axis)
     return assembled.select(G.KEY, "features", F.col(G.LABEL).cast("double").alias("label"), "fold")
 
 
@@ -129,6 +118,10 @@ def _weight_rows(names: list[str], model: Logistic) -> list[tuple[str, float]]:
     return [*zip(names, model.weights.tolist()), ("intercept", model.intercept)]
 
 
+def _hero_names(vocabulary: DataFrame) -> list[str]:
+    return [f"hero_{r.hero_id}" for r in vocabulary.orderBy("position").collect()]
+
+
 def _c_table(spark: SparkSession, results, with_best: bool) -> DataFrame:
     best = cv.best_param(results)
     rows = [(c, a, c == best) if with_best else (c, a) for c, a in results]
@@ -203,14 +196,14 @@ def score_test_games(train: DataFrame, test: DataFrame, out_dir: str | None = No
     Test games use the training vocabulary of both tables; a hero seen only
     in test keeps its position and gets no weight from training."""
     spark = train.sparkSession
-    positions = vocabulary_positions(train, test)
-    frame = lineup_frame(train, test, positions)
+    vocabulary = G.hero_vocabulary(train, test)
+    frame = lineup_frame(train, test, vocabulary)
     results = cv.logistic_sweep(frame)
     best = cv.best_param(results)
     model = cv.refit_logistic(frame.select("features", "label"), best)
     numeric = G.numeric_columns(G.feature_columns(train, test))
     test_games = G.distinct_games(test).select(G.KEY, *numeric, *G.HERO_COLUMNS)
-    scored = lineup_features(test_games, numeric, positions).select(G.KEY, model.probability("features").alias("p_radiant_win"))
+    scored = lineup_features(test_games, numeric, vocabulary).select(G.KEY, model.probability("features").alias("p_radiant_win"))
     if out_dir is None:
         return scored
     spark.createDataFrame([(best, dict(results)[best])], "c double, mean_auc double").write.mode(
@@ -435,9 +428,9 @@ def preparation_frame(train: DataFrame, test: DataFrame, features: str, axis: st
         filled = G.row_standardize(filled, numeric)
     inputs, names = numeric, numeric
     if features == "lineups":
-        positions = vocabulary_positions(train, test)
-        filled = filled.withColumn("_bag", array_to_vector(G.signed_bag_array(positions)))
-        inputs, names = [*numeric, "_bag"], [*numeric, *[f"hero_{h}" for h in sorted(positions, key=positions.get)]]
+        vocabulary = G.hero_vocabulary(train, test)
+        filled = G.with_signed_bag(filled, vocabulary, "_bag")
+        inputs, names = [*numeric, "_bag"], [*numeric, *_hero_names(vocabulary)]
     return _frame(filled, inputs), names, np.arange(len(names)) < (len(numeric) if axis == "column" else 0)
 
 
@@ -466,3 +459,37 @@ def game_preparation_job(train: DataFrame, test: DataFrame, out_dir: str, cs: Se
 
 def game_preparation_job_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_preparation_job(*_tables(spark, data_dir), out_dir=new_run_dir(spark, "game_preparation_job"))
+
+
+# ------------------------------------------------- which facts carry the forecast
+
+#: Columns of each kind of game fact; the line-ups are a further family, ``heroes``.
+FAMILIES = {
+    **{fact: [f"{side}{slot}_{fact}" for side in G.SIDES for slot in range(1, 6)] for fact in ("level", "xp", "gold", "kills", "deaths")},
+    "first_kill": ["first_kill_time", "first_kill_side"],
+    "courier": ["r_courier_time", "d_courier_time"],
+    "wards": [f"{side}_{fact}" for side in G.SIDES for fact in ("first_ward_time", "ward_count")],
+}
+
+
+def game_feature_families(train: DataFrame, c: float = 1.0) -> DataFrame:
+    """Held-out AUC of the radiant-win model from each family of facts alone, from all but
+    that family, and from all of them.
+
+    Missing values are 0; all columns but the line-ups are standardized by the games that a
+    model is fitted on.  Every model sees the same folds, and all are fitted together."""
+    numeric = [column for columns in FAMILIES.values() for column in columns]
+    games = _with_folds(G.distinct_games(train).select(G.KEY, G.LABEL, *G.HERO_COLUMNS, *numeric))
+    vocabulary = G.hero_vocabulary(train, train)
+    filled = games.select(G.KEY, G.LABEL, "fold", *G.HERO_COLUMNS, *G.zero_filled(numeric))
+    frame = _frame(G.with_signed_bag(filled, vocabulary, "_bag"), [*numeric, "_bag"])
+    owner = np.array([*[family for family, columns in FAMILIES.items() for _ in columns], *["heroes"] * vocabulary.count()])
+    names = [*FAMILIES, "heroes"]
+    subsets = [owner == family for family in names] + [owner != family for family in names] + [owner != ""]
+    aucs = [auc for _, auc in cv.mean_by_param(cv.subset_fold_scores(frame, subsets, c, owner != "heroes"))]
+    rows = [(family, aucs[k], aucs[len(names) + k], aucs[-1]) for k, family in enumerate(names)] if aucs else []
+    return train.sparkSession.createDataFrame(rows, "family string, auc_alone double, auc_without double, auc_all double")
+
+
+def game_feature_families_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return game_feature_families(read_game_features(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddslab.functions.odds import MAIN_MARKETS, binary_label, implied_probability
 from oddslab.operators.lines import in_main_markets, is_live, one_per_line, settled_results
-from oddslab.operators.ordered import ordered_fill
+from oddslab.operators.ordered import global_rank, ordered_fill
 from oddslab.sources.tables import read_match_results, read_odds_lines
 
 SERIES = ["match_ref", "house_ref", "rtv_ref"]
@@ -171,20 +171,18 @@ def series_gap_report(lines: DataFrame) -> DataFrame:
     with a live quote, snapshots without, and snapshots before the first quote.
 
     The grid is never materialised: counts come from per-series aggregates
-    and each snapshot's position within its match."""
+    and each snapshot's position in the order of all matches' snapshots."""
     main = lines.where(in_main_markets())
     snaps = main.select("match_ref", "ts_ref").distinct()
-    positions = snaps.withColumn(
-        "position", F.row_number().over(Window.partitionBy("match_ref").orderBy("ts_ref")) - 1
-    )
-    cells = snaps.groupBy("match_ref").agg(F.count(F.lit(1)).alias("cells"))
+    ranked = global_rank(snaps, ["match_ref", "ts_ref"])
+    cells = ranked.groupBy("match_ref").agg(F.count(F.lit(1)).alias("cells"), F.min("rank").alias("_first"))
     quoted = (
         main.where(is_live())
         .groupBy(*SERIES)
         .agg(F.countDistinct("ts_ref").alias("quoted"), F.min("ts_ref").alias("first_ts"))
     )
     first_pos = quoted.join(
-        positions.select("match_ref", F.col("ts_ref").alias("first_ts"), "position"),
+        ranked.select("match_ref", F.col("ts_ref").alias("first_ts"), "rank"),
         ["match_ref", "first_ts"],
     )
     series = main.select("match_ref", "house_ref").distinct().select("match_ref", "house_ref", _markets())
@@ -195,7 +193,7 @@ def series_gap_report(lines: DataFrame) -> DataFrame:
         "cells",
         quoted_n.alias("quoted"),
         (F.col("cells") - quoted_n).alias("missing"),
-        F.coalesce(F.col("position").cast("long"), F.col("cells")).alias("leading_missing"),
+        F.coalesce(F.col("rank") - F.col("_first"), F.col("cells")).cast("long").alias("leading_missing"),
     )
 
 

@@ -62,7 +62,8 @@ def test_signed_bag_last_slot_wins(spark):
     assert bag[9] == 1 and bag[2] == 1 and bag[5] == -1
     vocab = {r.hero_id: r.position for r in G.hero_vocabulary(train, test).collect()}
     assert sorted(vocab.values()) == list(range(len(vocab))) and 7 in vocab
-    dense = train.select(G.signed_bag_array(vocab).alias("bag")).first().bag
+    dense = G.with_signed_bag(train, G.hero_vocabulary(train, test)).first().bag.toArray()
+    assert len(dense) == len(vocab)
     assert dense[vocab[9]] == 1.0 and dense[vocab[5]] == -1.0 and dense[vocab[7]] == 0.0
 
 

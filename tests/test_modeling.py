@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import functions as F
 
 from oddslab.models import cv
@@ -112,3 +113,27 @@ def test_snapshot_features_with_increments(made_up_odds):
     table = boards.snapshot_features(*made_up_odds, 1, include_increment=True)
     assert table.count() == 100
     assert table.where(F.abs(F.col("line_increment") - 0.1 * F.col("house_ref")) > 1e-12).count() == 0
+
+
+def test_models_of_a_subset_equal_models_that_never_saw_the_rest(games):
+    frame = modeling.numeric_frame(*games, "column").select("features", "label", "fold").persist()
+    width = frame.first().features.size
+    few = np.arange(width) % 7 == 0
+    sliced = VectorSlicer(inputCol="features", outputCol="few", indices=np.flatnonzero(few).tolist()).transform(frame)
+    want = cv.logistic_fold_scores(sliced.select(F.col("few").alias("features"), "label", "fold"), [1.0], scaled=True)
+    got = cv.subset_fold_scores(frame, [few, np.ones(width, bool)], 1.0, scaled=True)
+    assert len(got) == 10
+    assert np.allclose([auc for subset, _, auc in got if subset == 0], [auc for *_, auc in want])
+
+
+def test_every_family_of_facts_is_scored(games):
+    rows = modeling.game_feature_families(games[0]).collect()
+    assert sorted(r.family for r in rows) == sorted([*modeling.FAMILIES, "heroes"]) and len(rows) == 9
+    assert len({r.auc_all for r in rows}) == 1
+    assert all(0 <= score <= 1 for r in rows for score in r[1:])
+
+
+def test_boosted_trees_are_scored_for_each_count(games):
+    rows = modeling.boosting_sweep(*games).collect()
+    assert [r.trees for r in rows] == list(cv.TREE_COUNTS)
+    assert all(0.5 < r.mean_auc <= 1 for r in rows)
