@@ -4,7 +4,8 @@ Every document contributes (SHA-256, byte length, id).  Documents are dealt to
 runs by a hash of their id, so a text with millions of copies starts out as one
 short entry per run.  The runs then exchange entries in rounds: in each round a
 run trades with the runs whose number differs in one digit, keeps the entries
-whose digest belongs to its side, and merges equal ones.  After
+whose digest belongs to its side, and merges what arrives in sorted order, where equal
+digests are neighbours.  After
 ``log(runs) / log(fan_in)`` rounds every digest has met in exactly one run.  No
 run ever holds the whole corpus, and no group of copies meets in one task before
 it has been merged down to one entry per run.
@@ -13,7 +14,11 @@ it has been merged down to one entry per run.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,35 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def _sorted_merge(entries: DataFrame, keys: list[str], best: str, count: str, largest: bool) -> DataFrame:
+    """One entry per run and key: its best identifier and the summed count.
+
+    Each run arrives sorted by key, best identifier first, and is read once.  Equal keys are
+    neighbours then, and only one entry is held back between batches."""
+    order = F.col(best).desc_nulls_last() if largest else F.col(best).asc_nulls_last()
+    runs = entries.select("run", *keys, best, count).repartition("run", *keys).sortWithinPartitions("run", *keys, order)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            new = np.zeros(len(table), bool)
+            new[0] = True
+            for key in ["run", *keys]:
+                column = table[key].chunk(0)
+                new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(new)
+            sums = pa.array(np.add.reduceat(table[count].to_numpy(), first))
+            merged = table.take(pa.array(first)).set_column(len(keys) + 2, table.field(count), sums).combine_chunks()
+            yield from merged.slice(0, len(first) - 1).to_batches()
+            held = merged.slice(len(first) - 1).to_batches()
+        yield from held
+
+    return runs.mapInArrow(merge, runs.schema)
+
+
 def merge_runs(runs: DataFrame, keys: list[str], best: str, count: str, run_count: int, fan_in: int, largest: bool = True) -> DataFrame:
     """Merge digest runs into one entry per key.
 
@@ -39,17 +73,15 @@ def merge_runs(runs: DataFrame, keys: list[str], best: str, count: str, run_coun
     keys with the best identifier and the summed count.
     """
     rounds = max(1, math.ceil(math.log(max(run_count, 2)) / math.log(fan_in)))
-    pick = F.max if largest else F.min
     home = F.pmod(F.conv(F.substring(keys[0], 1, 12), 16, 10).cast("long"), F.lit(fan_in**rounds))
 
     def digit(number: Column, place: int) -> Column:
         return F.floor(number / F.lit(fan_in**place)).cast("long") % fan_in
 
-    merged = runs
     for place in range(rounds):
-        moved = merged.withColumn("run", F.col("run") + (digit(home, place) - digit(F.col("run"), place)) * F.lit(fan_in**place))
-        merged = moved.groupBy("run", *keys).agg(pick(best).alias(best), F.sum(count).alias(count))
-    return merged.drop("run")
+        moved = runs.withColumn("run", F.col("run") + (digit(home, place) - digit(F.col("run"), place)) * F.lit(fan_in**place))
+        runs = _sorted_merge(moved, keys, best, count, largest)
+    return runs.drop("run")
 
 
 def copy_groups(entries: DataFrame, id_col: str, keys: list[str], fan_in: int = 8, largest: bool = True) -> DataFrame:
@@ -59,16 +91,17 @@ def copy_groups(entries: DataFrame, id_col: str, keys: list[str], fan_in: int =
     id of the group; null ids never win, and a group with null ids only has a null
     ``keep_id``.  A hot group is spread over the runs on the way up and on the way
     back, so neither direction gathers it in one task.  The entries are written
-    first, so that the texts behind them are read and hashed once.
+    first, so that the texts behind them are read and hashed once; so are the first runs.
     """
     spark = entries.sparkSession
     folder = new_run_dir(spark, "digests")
-    entries.write.parquet(folder)
-    entries = spark.read.parquet(folder)
+    entries.write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
     run_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = entries.withColumn("run", F.pmod(F.xxhash64(id_col), F.lit(run_count))).repartition("run", *keys)
-    pick = F.max if largest else F.min
-    heads = dealt.groupBy("run", *keys).agg(pick(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    single = dealt.select("run", *keys, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    _sorted_merge(single, keys, "keep_id", "group_size", largest).write.parquet(f"{folder}/runs")
+    heads = spark.read.parquet(f"{folder}/runs")
     merged = merge_runs(heads, keys, "keep_id", "group_size", run_count, fan_in, largest).where("group_size > 1")
     answers = heads.select("run", *keys).join(merged, keys)
     joined = dealt.join(answers, ["run", *keys], "left")

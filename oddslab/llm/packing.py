@@ -4,9 +4,9 @@ Documents are cut into pieces no longer than a sequence.  Pieces are dealt to
 groups of bounded size, and each group packs its own by best-fit decreasing.  A
 lower bound from dual-feasible functions then certifies the group's number of
 sequences: where the two agree, no better packing of the group exists.  Groups
-that are not certified release the pieces of their unfilled sequences, exchange
-them with other such groups and pack them again.  A round that saves nothing is
-undone and ends the exchange.
+that are not certified release the pieces of their unfilled sequences, certified ones
+those of their emptiest sequence.  These pieces change groups and are packed again.
+A round that saves nothing is undone and ends the exchange.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -88,13 +89,14 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, seed: int) -> Da
         lengths = items["length"].to_numpy()
         bins, offsets, fill = best_fit_decreasing(lengths, capacity)
         certified = len(fill) == bin_lower_bound(lengths, capacity)
+        settled = (fill == capacity) | (certified & (np.arange(len(fill)) != fill.argmin()))
         return pd.DataFrame(
             {
                 "piece_id": items["piece_id"],
                 "length": lengths,
                 "sequence_id": (seed << 56) + (int(items["group"].iloc[0]) << 32) + bins,
                 "offset": offsets,
-                "filled": certified | (fill[bins] == capacity),
+                "filled": settled[bins],
             }
         )
 
@@ -102,17 +104,19 @@ def _pack_groups(pieces: DataFrame, capacity: int, groups: int, seed: int) -> Da
     return pieces.select("piece_id", "length", group).groupBy("group").applyInPandas(pack, _PLACED)
 
 
-def place_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000, rounds: int = 4) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> DataFrame:
     """``piece_id, sequence_id, offset`` for each piece.
 
     ``pieces`` has a unique ``piece_id`` and a ``length`` from 1 to ``capacity``.
-    One task packs about ``group_size`` pieces.  Each round writes its placements,
-    so a lost executor costs only its own tasks.
+    One task packs about ``group_size`` pieces.  Full sequences are settled, and so are all
+    but the emptiest of a group whose number of sequences is proven least.  The other
+    pieces change groups and are packed again, until a round saves no sequence.  Each round
+    writes its placements, so a lost executor costs only its own tasks.
     """
     spark = pieces.sparkSession
     run = new_run_dir(spark, "packing")
     settled, waiting = [], pieces
-    for k in range(rounds):
+    for k in count():
         groups = max(1, -(-waiting.count() // group_size))
         _pack_groups(waiting, capacity, groups, k).write.parquet(f"{run}/round={k}")
         placed = spark.read.schema(_PLACED).parquet(f"{run}/round={k}")

@@ -119,6 +119,11 @@ def runs_needed(threshold: float, recall: float, splits: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold**splits))
 
 
+def coordinates_needed(threshold: float, recall: float) -> int:
+    """Coordinates for the first runs: at least three for each, so that every run can split."""
+    return max(COORDINATES, 3 * runs_needed(threshold, recall, 2))
+
+
 def _repeated_buckets(docs: DataFrame, sets: DataFrame, words: int, threshold: float, recall: float, bucket_size: int, folder: str) -> tuple[DataFrame, int]:
     """Buckets of as many runs as the splits of each text need, and the number of runs.
 
@@ -126,7 +131,7 @@ def _repeated_buckets(docs: DataFrame, sets: DataFrame, words: int, threshold: f
     split more often go on, with new coordinates, to the number their splits need.
     """
     runs = runs_needed(threshold, recall, 2)
-    levels = COORDINATES // runs
+    levels = coordinates_needed(threshold, recall) // runs
     buckets, deeper = _buckets(sets, range(runs), levels, bucket_size, f"{folder}/splits=2")
     most = runs_needed(threshold, recall, levels)
     for splits in range(3, levels + 1):
@@ -134,7 +139,8 @@ def _repeated_buckets(docs: DataFrame, sets: DataFrame, words: int, threshold: f
         if again.isEmpty():
             break
         if splits == 3:
-            orders = range(COORDINATES, COORDINATES + (most - runs) * levels)
+            used = coordinates_needed(threshold, recall)
+            orders = range(used, used + (most - runs) * levels)
             signed = _signatures(docs, words, orders).where("digest is not null").drop("digest")
             signed.join(again, "doc_id").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/signatures")
             first, signed = runs, docs.sparkSession.read.parquet(f"{folder}/signatures")
@@ -284,9 +290,9 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         edges = spark.read.parquet(f"{folder}/stars={k}")
         now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before:
-            break
+            return edges.toDF("doc_id", "class_id")
         before = now
-    return edges.toDF("doc_id", "class_id")
+    raise RuntimeError("chains of links have not settled")
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.9999, bucket_size: int = 1000) -> DataFrame:
@@ -302,7 +308,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar")
-    _signatures(docs, words).write.parquet(f"{folder}/signatures")
+    _signatures(docs, words, range(coordinates_needed(threshold, recall))).write.parquet(f"{folder}/signatures")
     everything = spark.read.parquet(f"{folder}/signatures")
     signed = everything.where("digest is not null")
     copy_groups(signed.select("doc_id", "digest"), "doc_id", ["digest"]).drop("digest").write.parquet(f"{folder}/copies")
@@ -314,7 +320,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     slot = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("by_run", r), F.lit(0).cast("long")))
     own = buckets.groupBy("doc_id").agg(F.collect_list(F.struct("run", "node", "size")).alias("met"))
     own = own.withColumn("by_run", F.map_from_entries(F.transform("met", lambda m: F.struct(m["run"], m["node"])))).select("doc_id", slot.alias("leaves"), "met")
-    met = own.join(sets.select("doc_id", "least"), "doc_id").select("doc_id", "leaves", "least", F.inline("met"))
+    met = own.join(sets.select("doc_id", F.slice("least", 1, COORDINATES).alias("least")), "doc_id").select("doc_id", "leaves", "least", F.inline("met"))
     likely = f"doc_id long, {_TASK.replace(':', ' ')}"
     slack = 4 * math.sqrt(COORDINATES * threshold * (1 - threshold))
     _by_task(met, bucket_size).mapInArrow(_likely(runs, int(COORDINATES * threshold - slack)), likely).write.parquet(f"{folder}/likely")

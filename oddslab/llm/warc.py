@@ -123,6 +123,11 @@ def _read_headers(stream) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in lines)
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` with the scheme that Arrow knows for what Hadoop calls ``s3a`` or ``s3n``."""
+    return re.sub(r"^s3[an]://", "s3://", path)
+
+
 def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, records_per_archive: int = 20_000) -> DataFrame:
     """Archive every page and return a table of the files: ``path, records``.
 
@@ -142,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, records_
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(arrow_uri(folder))
         store.create_dir(base)
 
         def records() -> Iterator[bytes]:
@@ -173,7 +178,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = fs.FileSystem.from_uri(arrow_uri(path))
                 with store.open_input_stream(name, compression=None) as source:
                     records = read_archive(source)
                     while some := [_row(*r) for r in islice(records, 500)]:

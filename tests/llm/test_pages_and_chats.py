@@ -49,3 +49,8 @@ def test_conversations_render_legally_across_segments(spark):
         markers = "".join(re.findall(r"<\|\w+\|>", whole))
         assert re.fullmatch(r"(<\|system\|><\|end\|>)?(<\|user\|><\|end\|><\|assistant\|><\|end\|>)+", markers)
         assert re.findall(r"(\d+)\.(\d+) ", whole) == [(str(a), str(b)) for a, b, *_ in turns if a == c and a is not None]
+
+
+def test_object_store_schemes_are_translated():
+    assert warc.arrow_uri("s3a://bucket/archives/s3a://x") == "s3://bucket/archives/s3a://x"
+    assert warc.arrow_uri("file:/tmp/archives") == "file:/tmp/archives"

@@ -107,6 +107,35 @@ def test_packing_keeps_ids_and_fills_sequences(spark, docs, rows):
     assert all(r["ids_crc32"] == zlib.crc32(np.array(expected[r["doc_id"], r["piece"]], "<u4").tobytes()) for r in report)
 
 
+def test_small_groups_exchange_until_little_is_left_open(spark):
+    draw = random.Random(4)  # made-up lengths
+    lengths = [min(512, int(draw.expovariate(1 / 90)) + 1) for _ in range(6000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
+    placed = packing.place_pieces(pieces, 512, group_size=200).collect()
+    assert sorted(r["piece_id"] for r in placed) == list(range(6000))
+    ends = Counter()
+    for r in sorted(placed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += lengths[r["piece_id"]]
+    assert max(ends.values()) <= 512
+    assert len(ends) <= -(-sum(lengths) // 512) + 1
+
+
+def test_merged_runs_match_a_count(spark):
+    draw = random.Random(2)  # made-up digests; one of them has a third of all entries
+    rows = [(k if k % 50 else None, "00" * 8 if k % 3 == 0 else f"{draw.randrange(300):016x}") for k in range(20_000)]
+    table = spark.createDataFrame(rows, "id long, digest string")
+    for largest, pick in ((True, max), (False, min)):
+        found = exact_dedup.copy_groups(table, "id", ["digest"], fan_in=2, largest=largest).collect()
+        groups = {}
+        for own, digest in rows:
+            groups.setdefault(digest, []).append(own)
+        assert len(found) == len(rows)
+        for r in found:
+            group = groups[r["digest"]]
+            assert (r["keep_id"], r["group_size"]) == (pick(i for i in group if i is not None), len(group))
+
+
 def test_bin_bound_never_exceeds_a_packing():
     draw = np.random.default_rng(1)
     for _ in range(200):
@@ -144,12 +173,13 @@ def test_quality_drops_texts_without_common_words(spark, sf_small):
     assert [found[-1 - k]["kept"] for k in range(len(rows))] == [False] * 10 + [True] * 30
 
 
-def test_similar_texts_match_brute_force(docs, rows):
+@pytest.mark.parametrize("percent", [80, 50])
+def test_similar_texts_match_brute_force(docs, rows, percent):
     sets = {}
     for doc_id, text, *_ in rows:
         words = (text or "").lower().split()
         sets[doc_id] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    linked = {a: {b for b in sets if a != b and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])} for a in sets}
+    linked = {a: {b for b in sets if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])} for a in sets}
     classes = {}
     for a in sets:
         todo, seen = [a], {a}
@@ -158,7 +188,7 @@ def test_similar_texts_match_brute_force(docs, rows):
             seen |= new
             todo += new
         classes[a] = frozenset(seen)
-    found = _by_id(similarity_join.similar_texts(docs, bucket_size=4))
+    found = _by_id(similarity_join.similar_texts(docs, percent / 100, bucket_size=4))
     assert {a: r["n_links"] for a, r in found.items()} == {a: len(b) for a, b in linked.items()}
     assert all(found[a]["class_id"] in c and len({found[b]["class_id"] for b in c}) == 1 for a, c in classes.items())
 
