@@ -2,7 +2,8 @@
 
 ``walk_forward_win_model`` replays a season: each week is forecast by a model that has seen
 earlier weeks only.  ``snapshot_pair_scores`` trains on one snapshot and scores another at a
-fixed penalty, for comparisons between runs.
+fixed penalty, for comparisons between runs.  ``closing_price_forecast`` says where a house's price
+will go after its first quote.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from oddslab.operators import games as G
 from oddslab.operators.lines import has_valid_odds, is_live, last_snapshot, settled_results
 from oddslab.operators.metrics import exact_auc
 from oddslab.operators.pivot import pivot_keys, pivot_measures
+from oddslab.operators.prices import at_each_position, price_spans, priced_quotes
 from oddslab.plans.boards import opening_and_live
 from oddslab.plans.modeling import first_win_odds_wide
 from oddslab.sources.tables import read_match_results, read_odds_lines
@@ -172,3 +175,72 @@ def walk_forward_win_model_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward_win_model(
         read_odds_lines(spark, data_dir), read_match_results(spark, data_dir), new_run_dir(spark, "walk_forward_win_model")
     )
+
+
+# ------------------------------------------------------------- bet now or wait
+
+_KNOWN_FIRST = ["gap", "gap_alone", "log_first", "others", "draw"]
+
+
+def first_and_last_prices(lines: DataFrame) -> DataFrame:
+    """One row per match, house and main market quoted at two or more snapshots: the first and
+    last price, the match's first and last snapshot, and what is known at the first price.
+
+    ``gap`` is how far the mean log price of the other houses then in force lies above the
+    house's own (0 without others), ``gap_alone`` the same where a single house is compared,
+    ``others`` their number on a log scale."""
+    spans = price_spans(lines)
+    in_force = at_each_position(spans).groupBy("match_ref", "rtv_ref", "position").agg(
+        F.sum(F.log("price")).alias("_sum"), F.count(F.lit(1)).alias("_houses")
+    )
+    series = spans.groupBy("match_ref", "house_ref", "rtv_ref").agg(
+        F.min("position").alias("position"),
+        F.min_by("price", "position").alias("first_price"),
+        F.max_by("price", "position").alias("last_price"),
+        F.count(F.lit(1)).alias("_snapshots"),
+    )
+    extent = priced_quotes(lines).groupBy("match_ref").agg(F.min("ts_ref").alias("opened"), F.max("ts_ref").alias("closed"))
+    joined = series.where("_snapshots > 1").join(in_force, ["match_ref", "rtv_ref", "position"]).join(extent, "match_ref")
+    others = F.col("_houses") - 1
+    gap = F.when(others > 0, (F.col("_sum") - F.log("first_price")) / others - F.log("first_price")).otherwise(0.0)
+    return joined.select(
+        "match_ref", "house_ref", "rtv_ref", "first_price", "last_price", "opened", "closed",
+        gap.alias("gap"),
+        F.when(others == 1, gap).otherwise(0.0).alias("gap_alone"),
+        F.log("first_price").alias("log_first"),
+        F.log1p(others).alias("others"),
+        (F.col("rtv_ref") == 2).cast("double").alias("draw"),
+    )
+
+
+def closing_price_forecast(lines: DataFrame, out_dir: str, from_snapshot: int = 4370) -> DataFrame:
+    """Forecast each house's last price from what is known when it first quotes.
+
+    A linear model of the log price change learns from matches that closed before
+    ``from_snapshot`` and forecasts those that opened at or after it.  Without any closed match
+    the first price is the forecast.  Writes the ``model``, for series that are still open, the
+    ``forecasts``, and their mean squared log ``error`` next to that of no change."""
+    spark = lines.sparkSession
+    first_and_last_prices(lines).write.parquet(f"{out_dir}/series")
+    series = VectorAssembler(inputCols=_KNOWN_FIRST, outputCol="features").transform(spark.read.parquet(f"{out_dir}/series"))
+    closed = series.where(F.col("closed") < from_snapshot).withColumn("change", F.log("last_price") - F.col("log_first"))
+    later = series.where(F.col("opened") >= from_snapshot)
+    if closed.isEmpty():
+        later = later.withColumn("prediction", F.lit(0.0))
+    else:
+        model = LinearRegression(labelCol="change", solver="normal", regParam=1e-6).fit(closed)
+        model.write().save(f"{out_dir}/model")
+        later = model.transform(later)
+    forecast = (F.col("first_price") * F.exp("prediction")).alias("forecast")
+    later.select("match_ref", "house_ref", "rtv_ref", "first_price", "last_price", forecast).write.parquet(f"{out_dir}/forecasts")
+    found = spark.read.parquet(f"{out_dir}/forecasts")
+    found.agg(
+        F.count(F.lit(1)).alias("series"),
+        F.avg(F.log(F.col("forecast") / F.col("last_price")) ** 2).alias("forecast_error"),
+        F.avg(F.log(F.col("first_price") / F.col("last_price")) ** 2).alias("no_change_error"),
+    ).write.parquet(f"{out_dir}/error")
+    return found
+
+
+def closing_price_forecast_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return closing_price_forecast(read_odds_lines(spark, data_dir), new_run_dir(spark, "closing_price_forecast"))

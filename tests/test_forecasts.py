@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddslab.plans import forecasts, modeling
-from oddslab.sources.tables import read_game_features, read_game_features_test
+from oddslab.sources.tables import read_game_features, read_game_features_test, read_odds_lines
 from tests.test_newton import solve
 
 SCHEMA = (
@@ -111,3 +111,27 @@ def test_preparations_share_folds_and_mark_one_best(spark, sf_small, tmp_path):
         assert np.mean(own) == pytest.approx(r.mean_auc)
     weights = {r.feature for r in spark.read.parquet(f"{tmp_path}/weights").collect()}
     assert {"intercept", "r1_gold"} <= weights and (best.features == "lineups") == any(w.startswith("hero_") for w in weights)
+
+
+def test_price_forecasts_ignore_what_comes_later(spark, sf_mid, tmp_path):
+    lines = read_odds_lines(spark, sf_mid)
+    start, now = 4370, 4410
+    later = F.when(F.col("ts_ref") > now, F.col("line_value") * 1.5).otherwise(F.col("line_value"))
+    runs = [lines, lines.withColumn("line_value", later)]
+    found = [
+        {tuple(r[:3]): r for r in forecasts.closing_price_forecast(table, f"{tmp_path}/{k}", start).collect()}
+        for k, table in enumerate(runs)
+    ]
+    priced = lines.where("is_it_starting = 0 and rtv_ref <= 3 and line_value > 1")
+    opened = priced.groupBy("match_ref", "house_ref", "rtv_ref").agg(F.min("ts_ref").alias("first"))
+    known = [tuple(r[:3]) for r in opened.collect() if r["first"] <= now and tuple(r[:3]) in found[0]]
+    assert len(known) > 100 and found[0].keys() == found[1].keys()
+    assert all(abs(found[0][key].forecast - found[1][key].forecast) < 1e-9 for key in known)
+    assert any(found[0][key].last_price != found[1][key].last_price for key in known)
+    error = spark.read.parquet(f"{tmp_path}/0/error").first()
+    assert error.series == len(found[0]) and error.forecast_error < error.no_change_error
+
+
+def test_without_closed_matches_the_first_price_is_the_forecast(spark, sf_small, tmp_path):
+    rows = forecasts.closing_price_forecast(read_odds_lines(spark, sf_small), f"{tmp_path}/out", 0).collect()
+    assert rows and all(r.forecast == r.first_price for r in rows)
