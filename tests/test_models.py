@@ -92,3 +92,14 @@ def test_leading_trees_equal_a_shorter_boosting_run(spark):
     want = sorted(r.m for r in margins.collect())
     assert len(got) == len(want)
     assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(got, want))
+
+
+def test_parts_of_a_frame_follow_the_cores(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        frame = cv.cached_frame(_frame(spark))
+        assert frame.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+        frame.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
