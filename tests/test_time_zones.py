@@ -55,9 +55,8 @@ def test_integrity_report_names_orphans(spark):
 
 def test_read_errors_are_not_taken_for_an_empty_table(spark):
     folder = new_run_dir(spark, "versions")
-    table = common.VersionedTable(spark, folder)
-    assert table.read() is None
+    assert common.read_changes(spark, folder) is None
     # A folder of text files stands for storage that can't be read as a table.
-    spark.range(1).select(F.lit("no table").alias("value")).write.text(f"{folder}/commits")
+    spark.range(1).select(F.lit("no table").alias("value")).write.text(f"{folder}/batch=0")
     with pytest.raises(Exception):
-        table.latest_batch()
+        common.read_changes(spark, folder)
