@@ -18,7 +18,7 @@ from oddslab.storage import new_run_dir
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep running text in one of the corpus's labelled languages."""
-    return language.keep_identified(docs, language.learn_languages(docs))
+    return language.keep_identified(docs, language.learn_lexicon(docs, language.learn_languages(docs)))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ the highest mean probability.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -93,8 +93,8 @@ class LanguageModel:
     transitions: np.ndarray
     lexicon: frozenset[str] = frozenset()
     least_identified: float = 0.0
-    _index: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: list[np.ndarray] = field(default_factory=list, repr=False)
+    _index: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+    _scores: list[np.ndarray] = field(default_factory=list, init=False, repr=False)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row for each word; scores of earlier words are remembered."""
@@ -120,55 +120,76 @@ class LanguageModel:
         return forward_backward(self.word_scores(flat), self.transitions, sizes)
 
 
-def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.3, seed: int = 7) -> LanguageModel:
-    """Fit weights and transitions on texts of known language.
+class _Learner:
+    """Weights and transitions that improve with every text, by stochastic gradient steps.
 
-    The texts are cut into stretches of 16 words.  Half of the training sequences
-    are four stretches in a row, the other half four stretches of different texts,
-    which is where the transitions learn how switching looks.  The least share that
-    marks a text as identified is half of what all but one in twenty of the training
-    texts reach.
+    The texts are cut into stretches of 16 words, the last one padded.  Half of the
+    sequences of a step are four stretches in a row, the other half four stretches of
+    different texts, which is where the transitions learn how switching looks.
     """
-    labels = sorted(set(languages))
-    draw = np.random.default_rng(seed)
-    vocabulary: dict[str, int] = {}
-    used_by: Counter[int] = Counter()
-    stretches, gold = [], []
-    for text, language in zip(texts, languages):
-        ids = [vocabulary.setdefault(w, len(vocabulary)) for w in _WORD.findall(text.lower())]
-        used_by.update(set(ids))
-        for k in range(0, len(ids) - 15, 16):
-            stretches.append(ids[k : k + 16])
-            gold.append(labels.index(language))
-    weights = np.zeros((1 << _BITS, len(labels)), np.float32)
-    transitions = np.zeros((len(labels), len(labels)), np.float32)
-    if len(stretches) < 4:
-        return LanguageModel(labels, weights, transitions)
-    features = word_features(list(vocabulary))
-    stretches, gold = np.array(stretches), np.array(gold)
-    squares, moved = np.full_like(weights, 1e-3), np.full_like(transitions, 1e-3)
-    fours = len(stretches) // 4 * 4
-    for _ in range(epochs):
-        rows = np.concatenate([np.arange(fours).reshape(-1, 4), draw.permutation(len(stretches))[:fours].reshape(-1, 4)])
-        for batch in np.array_split(draw.permutation(rows), max(1, len(rows) // 64)):
-            used = features[stretches[batch].ravel()]
-            truth = np.repeat(gold[batch].ravel(), 16)
-            scores = sum(weights[column] for column in used.T)
-            found = forward_backward(scores, transitions, np.full(len(batch), 64))
-            error = found.copy()
-            error[np.arange(len(truth)), truth] -= 1
-            gradient = np.stack([np.bincount(used.ravel(), np.repeat(e, used.shape[1]), 1 << _BITS) for e in error.T], 1) / len(batch)
-            gradient[0] = 0
-            squares += gradient**2
-            weights -= rate * gradient / np.sqrt(squares)
-            pair = _expected_pairs(scores, transitions, found, len(batch)) - _pairs(truth, len(labels), len(batch))
-            moved += (pair / len(batch)) ** 2
-            transitions -= rate * pair / len(batch) / np.sqrt(moved)
-    lexicon = frozenset(w for w, k in vocabulary.items() if used_by[k] > 1)
-    model = LanguageModel(labels, weights, transitions.astype(np.float32), lexicon)
-    some = draw.permutation(len(texts))[:500]
-    shares = identified_shares([_WORD.findall(texts[k].lower()) for k in some], model)
-    return LanguageModel(labels, weights, model.transitions, lexicon, float(np.quantile(shares, 0.05)) / 2)
+
+    def __init__(self, labels: list[str], rate: float = 0.3, seed: int = 7):
+        self.place = {language: k for k, language in enumerate(labels)}
+        self.weights = np.zeros((1 << _BITS, len(labels)), np.float32)
+        self.transitions = np.zeros((len(labels), len(labels)), np.float32)
+        self.squares, self.moved = np.full_like(self.weights, 1e-3), np.full_like(self.transitions, 1e-3)
+        self.rate, self.draw, self.seen = rate, np.random.default_rng(seed), 0
+
+    def learn(self, texts: list[list[str]], languages: list[str], epochs: int) -> None:
+        """Go through every word of some texts ``epochs`` times."""
+        vocabulary: defaultdict[str, int] = defaultdict()
+        vocabulary.default_factory = vocabulary.__len__
+        ids: list[int] = []
+        pad = vocabulary[""]  # a word without features
+        for words in texts:
+            ids.extend(map(vocabulary.__getitem__, words))
+            ids.extend([pad] * (-len(words) % 16))
+        if not ids:
+            return
+        stretches = np.array(ids, np.int32).reshape(-1, 16)
+        gold = np.repeat([self.place[language] for language in languages], [-(-len(words) // 16) for words in texts])
+        features = word_features(list(vocabulary))
+        features[pad] = 0
+        self.seen += len(stretches)
+        for _ in range(epochs):
+            rows = np.resize(np.arange(len(stretches)), -(-len(stretches) // 4) * 4).reshape(-1, 4)
+            mixed = self.draw.permutation(len(rows))[: len(rows) // 2]
+            rows[mixed] = self.draw.permutation(rows[mixed].ravel()).reshape(-1, 4)
+            size = min(max(len(rows) // 32, 16), 512)
+            for batch in np.array_split(self.draw.permutation(rows), max(1, len(rows) // size)):
+                self._step(features, stretches[batch].ravel(), np.repeat(gold[batch].ravel(), 16), len(batch))
+
+    def _step(self, features: np.ndarray, words: np.ndarray, truth: np.ndarray, n: int) -> None:
+        distinct, at = np.unique(words, return_inverse=True)
+        used = features[distinct]
+        used = used[:, used.any(0)]
+        scores = sum((self.weights[column] for column in used.T), np.zeros((len(distinct), len(self.place)), np.float32))[at]
+        found = forward_backward(scores, self.transitions, np.full(n, 64))
+        error = found.copy()
+        error[np.arange(len(truth)), truth] -= 1
+        by_word = [np.repeat(np.bincount(at, e, len(distinct)), used.shape[1]) for e in error.T]
+        gradient = np.stack([np.bincount(used.ravel(), e, 1 << _BITS) for e in by_word], 1) / n
+        gradient[0] = 0
+        self.squares += gradient**2
+        self.weights -= self.rate * gradient / np.sqrt(self.squares)
+        pair = (_expected_pairs(scores, self.transitions, found, n) - _pairs(truth, len(self.place), n)) / n
+        self.moved += pair**2
+        self.transitions -= self.rate * pair / np.sqrt(self.moved)
+
+
+def _words(texts: list[str | None]) -> list[list[str]]:
+    return [_WORD.findall((t or "").lower()) for t in texts]
+
+
+def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4) -> LanguageModel:
+    """Fit a model with its lexicon on a few texts of known language; see
+    :func:`learn_languages` and :func:`learn_lexicon` for tables."""
+    learner = _Learner(sorted(set(languages)))
+    words = _words(texts)
+    learner.learn(words, languages, epochs)
+    used_by = Counter(w for own in words for w in set(own))
+    model = LanguageModel(list(learner.place), learner.weights, learner.transitions, frozenset(w for w, n in used_by.items() if n > 1))
+    return replace(model, least_identified=float(np.quantile(identified_shares(words, model), 0.05)) / 2)
 
 
 def _pairs(truth: np.ndarray, k: int, n: int) -> np.ndarray:
@@ -184,18 +205,77 @@ def _expected_pairs(scores: np.ndarray, transitions: np.ndarray, found: np.ndarr
     return (pair / pair.sum((2, 3), keepdims=True)).sum((0, 1))
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
-    """Fit a model on labelled documents (``doc_id, text, lang``).
+def _labelled(docs: DataFrame) -> DataFrame:
+    return docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
+
+
+def learn_languages(docs: DataFrame, share: int = 5000) -> LanguageModel:
+    """Fit weights and transitions on every labelled document (``doc_id, text, lang``).
 
-    The fit uses the whole texts of a bounded sample: ``per_language`` documents of each
-    language, chosen by a hash.  Only ids are ranked, so no task gathers a language's texts.
+    The documents are dealt by their id into shares of about ``share``.  Each task fits a
+    model on one of them, and the result is the mean of these models by the words they saw.
+    A table of a single share is gone through four times, a larger one once.
     """
-    labelled = docs.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = ranked.where(F.col("place") <= per_language).select("doc_id", "lang")
-    sample = labelled.join(chosen, ["doc_id", "lang"], "left_semi").toPandas().sort_values(["lang", "doc_id"])
-    return fit_language_model(sample["text"].tolist(), sample["lang"].tolist())
+    labelled = _labelled(docs)
+    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labels, shares = sorted(counts), sum(counts.values()) // share + 1
+    epochs = 4 if shares == 1 else 1
+    shape = (1 << _BITS) + len(labels), len(labels)  # the transitions follow the weights
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = _Learner(labels)
+        for whole in batches:
+            for k in range(0, whole.num_rows, 2000):
+                batch = whole.slice(k, 2000)
+                learner.learn(_words(batch.column(1).to_pylist()), batch.column(0).to_pylist(), epochs)
+        if learner.seen:
+            total = np.concatenate([learner.weights, learner.transitions]).astype(np.float64) * learner.seen
+            yield pa.record_batch([pa.array([learner.seen]), pa.array([total.tobytes()])], names=["seen", "total"])
+
+    # In the order of a hash, the languages are mixed and a repeated task learns the same.
+    dealt = labelled.repartition(shares, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    fits = dealt.select("lang", "text").mapInArrow(run, "seen long, total binary").rdd
+    start = (0, np.zeros(shape))
+    seen, total = fits.map(lambda row: (row.seen, np.frombuffer(row.total).reshape(shape))).treeAggregate(start, _add, _add)
+    mean = (total / max(seen, 1)).astype(np.float32)
+    return LanguageModel(labels, mean[: 1 << _BITS], mean[1 << _BITS :])
+
+
+def _add(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+    return a[0] + b[0], a[1] + b[1]
+
+
+def learn_lexicon(docs: DataFrame, model: LanguageModel, rarest: float = 1e-5) -> LanguageModel:
+    """``model`` with a lexicon and the least share that marks a text as identified, both
+    from every labelled document.
+
+    The lexicon has the words that two texts or more use, and at least the share ``rarest``
+    of all texts, so its size follows the languages and not the number of texts.  The least
+    share is half of what all but one in twenty of the texts reach."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used_by: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                used_by.update(set(_WORD.findall(text.lower())))
+            if len(used_by) > _REMEMBERED:
+                yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
+                used_by.clear()
+        yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
+
+    texts = _labelled(docs).select("text")
+    counts = texts.mapInArrow(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    common = counts.where(F.col("texts") >= max(2, rarest * texts.count())).select("word")
+    model = replace(model, lexicon=frozenset(common.toPandas()["word"]))
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 2000):
+                found = identified_shares(_words(whole.column(0).slice(k, 2000).to_pylist()), model)
+                yield pa.record_batch([pa.array(found, pa.float64())], names=["share"])
+
+    low = texts.mapInArrow(shares, "share double").approxQuantile("share", [0.05], 0.001)
+    return replace(model, least_identified=low[0] / 2 if low else 0.0)
 
 
 def identified_shares(texts: list[list[str]], model: LanguageModel) -> np.ndarray:
@@ -212,7 +292,7 @@ def identified_shares(texts: list[list[str]], model: LanguageModel) -> np.ndarra
 
 def predict_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text; ``und`` and 0 for one without a letter."""
-    split = [_WORD.findall((t or "").lower()) for t in texts]
+    split = _words(texts)
     sizes = np.array([len(words) for words in split], np.int64)
     some = sizes > 0
     names, scores = np.full(len(split), UNDETERMINED, object), np.zeros(len(split))
@@ -251,7 +331,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, judged_words: int = 1
         for whole in batches:
             for k in range(0, whole.num_rows, 2000):
                 batch = whole.slice(k, 2000)
-                texts = [_WORD.findall((t or "").lower()) for t in batch.column(at).to_pylist()]
+                texts = _words(batch.column(at).to_pylist())
                 size = np.array([len(words) for words in texts])
                 known = identified_shares(texts, model) >= model.least_identified
                 yield batch.filter(pa.array((size > 0) & (known | (size < judged_words))))

@@ -54,6 +54,16 @@ def test_texts_of_no_known_language_go(spark):
     assert language.predict_languages(["½ ²", None, "x" * 500], model)[0].tolist()[:2] == ["und", "und"]
 
 
+def test_languages_are_learned_from_every_document(spark):
+    # Made-up words, each used by two of 2,400 short texts alone.
+    texts = [(k, f"{t[:30]} {''.join(chr(97 + int(d)) for d in str(10_000 + k // 2))}q", lang) for k, (t, lang) in enumerate(_texts(2400))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.learn_lexicon(docs, language.learn_languages(docs))
+    assert model.lexicon.issuperset(t.split()[-1] for _, t, _ in texts)
+    words = [t.split()[-1] for _, t, _ in texts]
+    assert (model.word_scores(words) != 0).any(1).all()
+
+
 def test_every_letter_of_a_text_without_blanks_counts():
     model = language.fit_language_model(*map(list, zip(*_texts(200))))
     german = "".join(w for t, lang in _texts(40, 5) if lang == "de" for w in t.split())
