@@ -7,8 +7,7 @@ carry those summaries across ranges, and join the carry back.  The summary
 table has at most (number of ranges) x (number of groups in a range) rows.
 
 Used for: global ranks (exact-size folds and samples), forward and backward
-fills across long sequences, running totals for exact ROC AUC and running
-maxima for late-arrival detection.
+fills across long sequences and running maxima for late-arrival detection.
 """
 
 from __future__ import annotations
@@ -153,6 +152,8 @@ def running_before(
         else Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     )
     carry = summary.select(_BUCKET, *by, agg("_range_total").over(earlier).alias("_carry"))
+    if not by:  # one row per range: the rows needn't be moved again to meet it
+        carry = F.broadcast(carry)
     joined = _join_keys(b, carry, [_BUCKET, *by], "left")
     if how == "sum":
         combined = F.coalesce(F.col("_local_before"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
