@@ -2,18 +2,50 @@
 
 ROC AUC is computed exactly, ties counting one half, for any number of
 groups at once (houses, or (C, fold) pairs of a parameter sweep): positives
-and negatives are counted per distinct score, and the negatives below each
-score come from a range-partitioned running total.
+and negatives are counted per distinct score and dealt over ranges of scores.
+Each batch of a range is reduced to a few numbers, from which the pairs across
+batches follow, so the scores are moved once to count and once to sort them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddslab.operators.ordered import running_before
+
+def _won_pairs(counts: DataFrame, by: list[str]) -> DataFrame:
+    """For stretches of each group in the order of ``_score``: its positives and negatives,
+    and the pairs of them in which the positive's score is higher, ties counting one half.
+
+    ``_range`` and ``_batch`` give the order of the stretches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if not len(batch):
+                continue
+            new = np.arange(len(batch)) == 0
+            for c in by:
+                code = batch.column(c).dictionary_encode(null_encoding="encode").indices.to_numpy()
+                new[1:] |= code[1:] != code[:-1]
+            start = np.flatnonzero(new)
+            positives, negatives = batch.column("_pos").to_numpy(), batch.column("_neg").to_numpy()
+            before = np.cumsum(negatives) - negatives
+            before -= np.repeat(before[start], np.diff(start, append=len(batch)))
+            sums = [np.add.reduceat(x, start) for x in (positives, negatives, positives * (before + negatives / 2))]
+            kept = batch.select([*by, "_range"]).take(pa.array(start))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(np.full(len(start), number)), *map(pa.array, sums)], [*by, "_range", "_batch", "_pos", "_neg", "_won"]
+            )
+
+    order = [*by, "_score"]
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    types = [f"`{c}` {counts.schema[c].dataType.simpleString()}" for c in by]
+    return ranged.drop("_score").mapInArrow(run, ", ".join([*types, "_range int, _batch long, _pos long, _neg long, _won double"]))
 
 
 def exact_auc(
@@ -38,9 +70,10 @@ def exact_auc(
             F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("_neg"),
         )
     )
-    ranked = running_before(counts, "_neg", order=["_score"], by=by, how="sum", out="_neg_below")
-    agg = ranked.groupBy(*by).agg(
-        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
+    earlier = Window.partitionBy(*by).orderBy("_range", "_batch").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_neg").over(earlier), F.lit(0))
+    agg = _won_pairs(counts, by).withColumn("_below", below).groupBy(*by).agg(
+        F.sum(F.col("_won") + F.col("_pos").cast("double") * F.col("_below")).alias("_num"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
     )
