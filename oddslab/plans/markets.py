@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oddslab.functions.odds import MAIN_MARKETS
 from oddslab.operators.lines import settled_results
 from oddslab.operators.ordered import global_rank
-from oddslab.operators.prices import at_each_position, match_snapshots, price_spans, snapshot_prices
+from oddslab.operators.prices import at_each_position, match_snapshots, price_spans, priced_quotes, snapshot_prices
 from oddslab.sources.tables import read_match_results, read_odds_lines
 from oddslab.storage import new_run_dir
 
@@ -249,14 +249,27 @@ FROM errors e JOIN errors c ON c.match_ref = e.match_ref AND c.lead = 0 GROUP BY
 def accuracy_by_lead_time(lines: DataFrame, results: DataFrame) -> DataFrame:
     """How far the houses' mean chances are from the outcome, by how many snapshots of the
     match were still to come; next to it the same matches' error at their close."""
-    spans = price_spans(lines).join(settled_results(results), "match_ref")
-    held = at_each_position(spans).select("match_ref", "house_ref", "rtv_ref", "price", "result", (F.col("last") - F.col("position")).alias("lead"))
-    chances = house_chances(held, ["match_ref", "lead", "result", "house_ref"])
-    means = chances.groupBy("match_ref", "lead", "result").agg(*[F.avg(F.col("chances")[k]).alias(f"chance_{m}") for k, m in enumerate(MAIN_MARKETS)])
-    error = sum((F.col(f"chance_{m}") - (F.col("result") == m).cast("int")) ** 2 for m in MAIN_MARKETS)
-    errors = means.select("match_ref", F.col("lead").cast("long").alias("lead"), error.alias("error"))
-    close = errors.where("lead = 0").select("match_ref", F.col("error").alias("at_close"))
-    return errors.join(close, "match_ref").groupBy("lead").agg(
+    newest = F.struct("snapshot_time", "line_id")
+    quoted = priced_quotes(lines).where("ts_ref IS NOT NULL").groupBy("match_ref", "house_ref", "ts_ref").agg(
+        *[F.max_by(F.when(F.col("rtv_ref") == m, F.col("line_value")), F.when(F.col("rtv_ref") == m, newest)).alias(f"price_{m}") for m in MAIN_MARKETS]
+    )
+    # A house's chances change at its own quotes alone, so their sum over the houses at a
+    # snapshot is that of all changes so far: no price is repeated while it is in force.
+    house = Window.partitionBy("match_ref", "house_ref").orderBy("ts_ref")
+    held = quoted.select("match_ref", "house_ref", "ts_ref", *[(1 / F.last(f"price_{m}", ignorenulls=True).over(house)).alias(f"inverse_{m}") for m in MAIN_MARKETS])
+    total = sum(F.col(f"inverse_{m}") for m in MAIN_MARKETS)  # NULL without all three prices
+    chances = {f"chance_{m}": F.coalesce(F.col(f"inverse_{m}") / total, F.lit(0.0)) for m in MAIN_MARKETS}
+    state = held.select("match_ref", "house_ref", "ts_ref", *[c.alias(name) for name, c in chances.items()], total.isNotNull().cast("int").alias("houses"))
+    sums = [*chances, "houses"]
+    moved = state.select("match_ref", "ts_ref", *[(F.col(c) - F.coalesce(F.lag(c).over(house), F.lit(0))).alias(c) for c in sums])
+    snapshots = moved.groupBy("match_ref", "ts_ref").agg(*[F.sum(c).alias(c) for c in sums]).join(settled_results(results), "match_ref")
+    so_far = Window.partitionBy("match_ref").orderBy("ts_ref").rowsBetween(Window.unboundedPreceding, 0)
+    match = Window.partitionBy("match_ref").orderBy("ts_ref").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = snapshots.select("match_ref", "ts_ref", "result", F.count(F.lit(1)).over(so_far).alias("_number"), *[F.sum(c).over(so_far).alias(c) for c in sums])
+    error = sum((F.col(f"chance_{m}") / F.col("houses") - (F.col("result") == m).cast("int")) ** 2 for m in MAIN_MARKETS)
+    errors = running.withColumn("error", F.when(F.col("houses") > 0, error))
+    by_lead = errors.select((F.max("_number").over(match) - F.col("_number")).alias("lead"), "error", F.last("error").over(match).alias("at_close"))
+    return by_lead.where("error IS NOT NULL").groupBy("lead").agg(
         F.count(F.lit(1)).alias("matches"), F.avg("error").alias("mean_error"), F.avg("at_close").alias("mean_error_at_close")
     )
 

@@ -54,3 +54,15 @@ def test_written_bets_add_up_to_the_backtest(spark, sf_mid, tmp_path):
     assert len({(b.match_ref, b.house_ref, b.rtv_ref) for b in bets}) == len(bets) == sum(r.bets for r in report) > 0
     assert sum(b.returned for b in bets) == pytest.approx(sum(r.returned for r in report))
     assert all(b.price * b.fair > 1 and b.returned == (b.price if b.won else 0) for b in bets)
+
+
+def test_accuracy_by_lead_time_repeats_no_price(spark):
+    rows = [(1, t, 1, m, 3.0 + m) for m in (1, 2, 3) for t in (10,)]
+    rows += [(1, t, 2, 1, 2.0) for t in range(11, 40)]  # never has all three prices
+    rows += [(1, 40, 1, 1, 2.0), (2, 10, 1, 1, 2.0)]
+    results = spark.createDataFrame([(1, 1), (2, 1)], "match_ref long, rtv_ref int")
+    report = markets.accuracy_by_lead_time(_log(spark, rows), results)
+    found = {r.lead: r for r in report.collect()}
+    assert sorted(found) == list(range(31)) and {r.matches for r in found.values()} == {1}
+    assert len({round(found[k].mean_error, 12) for k in range(1, 31)}) == 1 and found[0].mean_error < found[1].mean_error
+    assert "explode" not in report._jdf.queryExecution().toString()
