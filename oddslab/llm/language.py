@@ -10,8 +10,9 @@ the highest mean probability.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -25,15 +26,48 @@ UNDETERMINED = "und"
 _WIDTH = 32  # most letters of a word; longer runs of letters are cut into several
 _WORD = regex.compile(rf"\p{{L}}{{1,{_WIDTH}}}")
 _BITS = 16
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
+_AT_ONCE = 500  # texts whose words are held together where each text is judged for itself
 
 
-def _hashed(kind: int, *letters: np.ndarray) -> np.ndarray:
+def _codes(kind: int, *letters: np.ndarray) -> np.ndarray:
     code = np.full(letters[0].shape, kind + 1, np.uint64)
     for c in letters:
         code = (code ^ c.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         code ^= code >> np.uint64(31)
-    return (code >> np.uint64(64 - _BITS)).astype(np.int64) | 1  # row 0 is left for padding
+    return code
+
+
+def _hashed(kind: int, *letters: np.ndarray) -> np.ndarray:
+    return (_codes(kind, *letters) >> np.uint64(64 - _BITS)).astype(np.int64) | 1  # row 0 is left for padding
+
+
+def word_codes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return _codes(0, *np.array(words, f"U{_WIDTH}").view(np.uint32).reshape(len(words), _WIDTH).T)
+
+
+class WordSet:
+    """A set of words that takes eight bytes for each, as it keeps their sorted hashes.
+
+    Among a million words, another word is taken for one of them once in 10^13 times."""
+
+    def __init__(self, codes: np.ndarray = np.zeros(0, np.uint64)):
+        self._sorted = np.unique(codes)
+
+    def has(self, words: list[str]) -> np.ndarray:
+        """Whether each word is in the set."""
+        place: defaultdict[str, int] = defaultdict()
+        place.default_factory = place.__len__
+        at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+        if not len(self._sorted) or not words:
+            return np.zeros(len(words), bool)
+        codes = word_codes(list(place))
+        nearest = np.minimum(np.searchsorted(self._sorted, codes), len(self._sorted) - 1)
+        return (self._sorted[nearest] == codes)[at]
+
+    def issuperset(self, words: Iterable[str]) -> bool:
+        return bool(self.has(list(words)).all())
 
 
 def word_features(words: list[str]) -> np.ndarray:
@@ -43,11 +77,12 @@ def word_features(words: list[str]) -> np.ndarray:
     codes = np.pad(codes, ((0, 0), (1, 2)))[:, : int(size.max(initial=1)) + 3]
     row = np.arange(len(words))
     first, last = [codes[:, k] for k in (1, 2, 3)], [codes[row, np.maximum(size - k, 0)] for k in (0, 1, 2)]
-    whole = _hashed(0, *codes.T)
-    columns = [whole, _hashed(1, *first[:2]), _hashed(2, *first), _hashed(3, *last[:2]), _hashed(4, *last)]
+    rows = np.empty((len(words), codes.shape[1] + 3), np.int32)
+    for k, letters in enumerate([codes.T, first[:2], first, last[:2], last]):
+        rows[:, k] = _hashed(k, *letters)
     for k in range(codes.shape[1] - 2):
-        columns.append(np.where(size > k - 1, _hashed(5, *codes[:, k : k + 3].T), 0) * (size + 2 > k + 2))
-    return np.stack(columns, 1)
+        rows[:, k + 5] = np.where(size > k - 1, _hashed(5, *codes[:, k : k + 3].T), 0) * (size + 2 > k + 2)
+    return rows
 
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -91,7 +126,7 @@ class LanguageModel:
     labels: list[str]
     weights: np.ndarray
     transitions: np.ndarray
-    lexicon: frozenset[str] = frozenset()
+    lexicon: WordSet = WordSet()
     least_identified: float = 0.0
     _index: dict[str, int] = field(default_factory=dict, init=False, repr=False)
     _scores: list[np.ndarray] = field(default_factory=list, init=False, repr=False)
@@ -135,19 +170,22 @@ class _Learner:
         self.squares, self.moved = np.full_like(self.weights, 1e-3), np.full_like(self.transitions, 1e-3)
         self.rate, self.draw, self.seen = rate, np.random.default_rng(seed), 0
 
-    def learn(self, texts: list[list[str]], languages: list[str], epochs: int) -> None:
-        """Go through every word of some texts ``epochs`` times."""
+    def learn(self, texts: Iterable[list[str]], languages: list[str], epochs: int) -> None:
+        """Go through every word of some texts ``epochs`` times.
+
+        The words of one text at a time are held as strings, those of all texts as numbers."""
         vocabulary: defaultdict[str, int] = defaultdict()
         vocabulary.default_factory = vocabulary.__len__
-        ids: list[int] = []
+        ids, sizes = array("i"), []
         pad = vocabulary[""]  # a word without features
         for words in texts:
             ids.extend(map(vocabulary.__getitem__, words))
             ids.extend([pad] * (-len(words) % 16))
+            sizes.append(-(-len(words) // 16))
         if not ids:
             return
         stretches = np.array(ids, np.int32).reshape(-1, 16)
-        gold = np.repeat([self.place[language] for language in languages], [-(-len(words) // 16) for words in texts])
+        gold = np.repeat([self.place[language] for language in languages], sizes)
         features = word_features(list(vocabulary))
         features[pad] = 0
         self.seen += len(stretches)
@@ -167,7 +205,7 @@ class _Learner:
         found = forward_backward(scores, self.transitions, np.full(n, 64))
         error = found.copy()
         error[np.arange(len(truth)), truth] -= 1
-        by_word = [np.repeat(np.bincount(at, e, len(distinct)), used.shape[1]) for e in error.T]
+        by_word = (np.repeat(np.bincount(at, e, len(distinct)), used.shape[1]) for e in error.T)
         gradient = np.stack([np.bincount(used.ravel(), e, 1 << _BITS) for e in by_word], 1) / n
         gradient[0] = 0
         self.squares += gradient**2
@@ -177,8 +215,12 @@ class _Learner:
         self.transitions -= self.rate * pair / np.sqrt(self.moved)
 
 
+def _split(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
 def _words(texts: list[str | None]) -> list[list[str]]:
-    return [_WORD.findall((t or "").lower()) for t in texts]
+    return [_split(t) for t in texts]
 
 
 def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4) -> LanguageModel:
@@ -188,7 +230,7 @@ def fit_language_model(texts: list[str], languages: list[str], epochs: int = 4)
     words = _words(texts)
     learner.learn(words, languages, epochs)
     used_by = Counter(w for own in words for w in set(own))
-    model = LanguageModel(list(learner.place), learner.weights, learner.transitions, frozenset(w for w, n in used_by.items() if n > 1))
+    model = LanguageModel(list(learner.place), learner.weights, learner.transitions, WordSet(word_codes([w for w, n in used_by.items() if n > 1])))
     return replace(model, least_identified=float(np.quantile(identified_shares(words, model), 0.05)) / 2)
 
 
@@ -227,7 +269,7 @@ def learn_languages(docs: DataFrame, share: int = 5000) -> LanguageModel:
         for whole in batches:
             for k in range(0, whole.num_rows, 2000):
                 batch = whole.slice(k, 2000)
-                learner.learn(_words(batch.column(1).to_pylist()), batch.column(0).to_pylist(), epochs)
+                learner.learn(map(_split, batch.column(1).to_pylist()), batch.column(0).to_pylist(), epochs)
         if learner.seen:
             total = np.concatenate([learner.weights, learner.transitions]).astype(np.float64) * learner.seen
             yield pa.record_batch([pa.array([learner.seen]), pa.array([total.tobytes()])], names=["seen", "total"])
@@ -255,23 +297,29 @@ def learn_lexicon(docs: DataFrame, model: LanguageModel, rarest: float = 1e-5) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used_by: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                used_by.update(set(_WORD.findall(text.lower())))
-            if len(used_by) > _REMEMBERED:
-                yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
-                used_by.clear()
+        for whole in batches:
+            for k in range(0, whole.num_rows, _AT_ONCE):
+                for text in whole.column(0).slice(k, _AT_ONCE).to_pylist():
+                    used_by.update(set(_split(text)))
+                if len(used_by) > _REMEMBERED:
+                    yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
+                    used_by.clear()
         yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
 
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(word_codes(batch.column(0).to_pylist()).view(np.int64))], names=["code"])
+
     texts = _labelled(docs).select("text")
     counts = texts.mapInArrow(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
     common = counts.where(F.col("texts") >= max(2, rarest * texts.count())).select("word")
-    model = replace(model, lexicon=frozenset(common.toPandas()["word"]))
+    codes = common.mapInArrow(hashes, "code long").toArrow()["code"].to_numpy()
+    model = replace(model, lexicon=WordSet(codes.view(np.uint64)))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for k in range(0, whole.num_rows, 2000):
-                found = identified_shares(_words(whole.column(0).slice(k, 2000).to_pylist()), model)
+            for k in range(0, whole.num_rows, _AT_ONCE):
+                found = identified_shares(_words(whole.column(0).slice(k, _AT_ONCE).to_pylist()), model)
                 yield pa.record_batch([pa.array(found, pa.float64())], names=["share"])
 
     low = texts.mapInArrow(shares, "share double").approxQuantile("share", [0.05], 0.001)
@@ -285,7 +333,7 @@ def identified_shares(texts: list[list[str]], model: LanguageModel) -> np.ndarra
     training did not know counts 0.  Texts that switch between known languages lose
     nothing.  Texts without words have 0."""
     sizes = np.array([len(words) for words in texts], np.int64)
-    known = np.fromiter((w in model.lexicon for words in texts for w in words), bool, int(sizes.sum()))
+    known = model.lexicon.has([w for words in texts for w in words])
     best = model.probabilities(texts).max(1, initial=0) * known
     return np.bincount(np.repeat(np.arange(len(texts)), sizes), best, len(texts)) / np.maximum(sizes, 1)
 
@@ -329,8 +377,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, judged_words: int = 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for k in range(0, whole.num_rows, 2000):
-                batch = whole.slice(k, 2000)
+            for k in range(0, whole.num_rows, _AT_ONCE):
+                batch = whole.slice(k, _AT_ONCE)
                 texts = _words(batch.column(at).to_pylist())
                 size = np.array([len(words) for words in texts])
                 known = identified_shares(texts, model) >= model.least_identified

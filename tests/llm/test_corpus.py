@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import pytest
@@ -74,3 +75,12 @@ def test_every_letter_of_a_text_without_blanks_counts():
 def test_quality_without_labels_leaves_the_base_rules(spark):
     judged = quality.judge_quality(_documents(spark, False)).collect()
     assert all(r.kept != r.base_failed for r in judged) and sum(r.kept for r in judged) >= 60
+
+
+def test_a_lexicon_takes_few_bytes_for_each_word():
+    # Made-up words, each used by two texts.
+    words = ["".join(chr(97 + int(d)) for d in str(10**12 + 7919 * k)) for k in range(5000)]
+    texts = [" ".join(words[k : k + 100]) for k in range(0, 5000, 100)] * 2
+    model = language.fit_language_model(texts, ["en", "de"] * 50, epochs=1)
+    assert model.lexicon.issuperset(words) and not model.lexicon.issuperset(["other"])
+    assert len(pickle.dumps(model.lexicon)) < 9 * len(words)
