@@ -28,6 +28,8 @@ _WORD = regex.compile(rf"\p{{L}}{{1,{_WIDTH}}}")
 _BITS = 16
 _REMEMBERED = 100_000
 _AT_ONCE = 500  # texts whose words are held together where each text is judged for itself
+_ADDED = 8  # models of shares that are added up at once
+_FIT = "seen long, total binary"  # stretches that a model saw, and its numbers times these
 
 
 def _codes(kind: int, *letters: np.ndarray) -> np.ndarray:
@@ -272,19 +274,39 @@ def learn_languages(docs: DataFrame, share: int = 5000) -> LanguageModel:
                 learner.learn(map(_split, batch.column(1).to_pylist()), batch.column(0).to_pylist(), epochs)
         if learner.seen:
             total = np.concatenate([learner.weights, learner.transitions]).astype(np.float64) * learner.seen
-            yield pa.record_batch([pa.array([learner.seen]), pa.array([total.tobytes()])], names=["seen", "total"])
+            yield _fit_row(learner.seen, total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _fit_row(*_sum_fits(batches, shape))
 
     # In the order of a hash, the languages are mixed and a repeated task learns the same.
     dealt = labelled.repartition(shares, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    fits = dealt.select("lang", "text").mapInArrow(run, "seen long, total binary").rdd
-    start = (0, np.zeros(shape))
-    seen, total = fits.map(lambda row: (row.seen, np.frombuffer(row.total).reshape(shape))).treeAggregate(start, _add, _add)
+    fits = dealt.select("lang", "text").mapInArrow(run, _FIT)
+    while shares > _ADDED:  # so that no task and not the driver receives many models
+        shares = -(-shares // _ADDED)
+        fits = fits.repartition(shares).mapInArrow(add, _FIT)
+    seen, total = _sum_fits(fits.toArrow().to_batches(), shape)
     mean = (total / max(seen, 1)).astype(np.float32)
     return LanguageModel(labels, mean[: 1 << _BITS], mean[1 << _BITS :])
 
 
-def _add(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-    return a[0] + b[0], a[1] + b[1]
+def _fit_row(seen: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([seen], pa.int64()), pa.array([total.tobytes()], pa.binary())], names=["seen", "total"])
+
+
+def _sum_fits(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> tuple[int, np.ndarray]:
+    seen, total = 0, np.zeros(shape)
+    for batch in batches:
+        for n, values in zip(*batch.columns):
+            seen += n.as_py()
+            total += np.frombuffer(values.as_buffer()).reshape(shape)
+    return seen, total
+
+
+def _code_counts(used_by: Counter[str]) -> pa.RecordBatch:
+    """How many texts use each word, by the words' hashes, which are smaller than the words."""
+    codes = word_codes(list(used_by)).view(np.int64)
+    return pa.record_batch([pa.array(codes), pa.array(used_by.values(), pa.int64())], names=["code", "texts"])
 
 
 def learn_lexicon(docs: DataFrame, model: LanguageModel, rarest: float = 1e-5) -> LanguageModel:
@@ -302,18 +324,13 @@ def learn_lexicon(docs: DataFrame, model: LanguageModel, rarest: float = 1e-5) -
                 for text in whole.column(0).slice(k, _AT_ONCE).to_pylist():
                     used_by.update(set(_split(text)))
                 if len(used_by) > _REMEMBERED:
-                    yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
+                    yield _code_counts(used_by)
                     used_by.clear()
-        yield pa.record_batch([pa.array(used_by.keys(), pa.string()), pa.array(used_by.values(), pa.int64())], names=["word", "texts"])
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([pa.array(word_codes(batch.column(0).to_pylist()).view(np.int64))], names=["code"])
+        yield _code_counts(used_by)
 
     texts = _labelled(docs).select("text")
-    counts = texts.mapInArrow(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
-    common = counts.where(F.col("texts") >= max(2, rarest * texts.count())).select("word")
-    codes = common.mapInArrow(hashes, "code long").toArrow()["code"].to_numpy()
+    counts = texts.mapInArrow(count, "code long, texts long").groupBy("code").agg(F.sum("texts").alias("texts"))
+    codes = counts.where(F.col("texts") >= max(2, rarest * texts.count())).select("code").toArrow()["code"].to_numpy()
     model = replace(model, lexicon=WordSet(codes.view(np.uint64)))
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

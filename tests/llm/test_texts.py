@@ -12,6 +12,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from oddslab.llm import exact_dedup, language, packing, personal_data, pieces, quality, repeats, similarity_join
@@ -266,6 +267,28 @@ def test_language_without_letters_and_forward_backward():
     assert np.allclose(language.forward_backward(scores, moves, np.array([4])), expected)
 
 
+def test_languages_learned_from_many_shares(spark):
+    # Made-up texts; each has a word of its own, which is not for the lexicon.
+    texts = [("en", "the house and the river"), ("de", "das haus und der fluss")]
+    rows = [(k, *texts[k % 2]) for k in range(60)]
+    docs = spark.createDataFrame([(k, lang, f"{text} own{'abcdefghij'[k % 10]}{'uvwxyz'[k // 10]}") for k, lang, text in rows], "doc_id long, lang string, text string")
+    model = language.learn_languages(docs, share=3)
+    dealt = docs.repartition(21, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").withColumn("share", F.spark_partition_id())
+    shares = {}
+    for row in dealt.collect():
+        shares.setdefault(row["share"], []).append(row)
+    fits = []
+    for own in shares.values():
+        fits.append(language._Learner(["de", "en"]))
+        fits[-1].learn([language._split(r["text"]) for r in own], [r["lang"] for r in own], 1)
+    seen = [fit.seen for fit in fits]
+    assert len(fits) > 8
+    assert np.allclose(model.weights, np.average([fit.weights for fit in fits], 0, seen), atol=1e-6)
+    assert np.allclose(model.transitions, np.average([fit.transitions for fit in fits], 0, seen), atol=1e-6)
+    lexicon = language.learn_lexicon(docs, model).lexicon
+    assert lexicon.has(["house", "haus", "the", "ownau", "river", "other"]).tolist() == [True, True, True, False, True, False]
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
